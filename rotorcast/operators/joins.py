@@ -1,0 +1,23 @@
+"""Join helpers that broadcast a side only when its measured size allows it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a dimension-like side may have to be broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a side expected to be small (one row per motor, say).
+
+    The small side is counted first; it is broadcast only under ``max_rows``,
+    so a busy key of ``big`` never funnels into one shuffle partition. Beyond
+    the bound the join is a shuffle join, and adaptive execution splits any
+    skewed partition of ``big``.
+    """
+    n = small.count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
