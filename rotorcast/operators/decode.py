@@ -154,3 +154,34 @@ def decode_payloads(
     elif on_error != "keep":
         raise ValueError(f"unknown on_error mode {on_error!r}")
     return out
+
+
+def _encode_fn(time_col: str, names: list[str], gzip_col: str | None, out_col: str):
+    def run(batches):
+        from rotorcast.functions.codec import encode
+
+        for rb in batches:
+            ts = rb.column(time_col).to_pylist()
+            vals = [rb.column(n).to_pylist() for n in names]
+            gz = rb.column(gzip_col).to_pylist() if gzip_col else [False] * rb.num_rows
+            raw = [
+                encode(ts[i], [(n, vals[j][i]) for j, n in enumerate(names)], bool(gz[i]))
+                for i in range(rb.num_rows)
+            ]
+            cols = [rb.column(c) for c in rb.schema.names] + [pa.array(raw, type=pa.binary())]
+            yield pa.RecordBatch.from_arrays(cols, names=rb.schema.names + [out_col])
+
+    return run
+
+
+def encode_payloads(
+    df: DataFrame, time_col: str, names: list[str], gzip_col: str | None = None, out_col: str = "value"
+) -> DataFrame:
+    """Encode each row as a payload: ``time_col`` as timestamp and ``names`` as DOUBLE metrics.
+
+    Rows whose ``gzip_col`` is true are gzipped. Replaying stored readings as
+    messages (and round-trip checks of the decoder) use this.
+    """
+    ship_package(df.sparkSession)
+    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.BinaryType())])
+    return df.mapInArrow(_encode_fn(time_col, list(names), gzip_col, out_col), schema)
