@@ -14,8 +14,10 @@ readings into bounded blocks of the order column and runs in three passes:
 
 1. per block, the block's transition table: the end state and last fault reset
    for each of the 24 possible start codes (an Arrow pass over sorted blocks);
-2. per motor, a fold over its block tables (at most ``max_blocks`` rows) that
-   gives each block its start state, row offset and carried run and reset;
+2. per motor, a streaming fold over its block tables in block order (an
+   Arrow pass over partitions sorted by motor and block; a motor has at most
+   ``max_blocks`` blocks) that gives each block its start state, row offset
+   and carried run and reset;
 3. per block again, the fold from that start state, emitting one row per
    reading with the state before and after it.
 
@@ -25,9 +27,6 @@ exchange. No group larger than one block or ``max_blocks`` summaries is built.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -185,9 +184,16 @@ class _BlockTable:
         )
 
 
+def _pylist(arr):
+    """Python values of an Arrow column; numeric columns without NULLs go through numpy."""
+    if arr.null_count == 0 and (pa.types.is_integer(arr.type) or pa.types.is_floating(arr.type)):
+        return arr.to_numpy().tolist()
+    return arr.to_pylist()
+
+
 def _rows(batches, cols):
     for rb in batches:
-        data = [rb.column(c).to_pylist() for c in cols]
+        data = [_pylist(rb.column(c)) for c in cols]
         yield from zip(*data)
 
 
@@ -248,41 +254,43 @@ _CARRY_SCHEMA = T.StructType(
 )
 
 
-def _none(v):
-    """Optional long from a pandas cell (NULLs may arrive as NaN or pd.NA)."""
-    if v is None or v is pd.NA:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return int(v)
+def _carry(batches):
+    """Fold each key's block tables in block order (rows arrive sorted by key, block).
 
-
-def _carry(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("blk")
-    init = pdf["init_code"].iloc[0]
-    code = 0 if init is None or pd.isna(init) else int(init)
-    rank = 0
-    rs = (None, None, None)
-    prev_x = None
-    run = (None, None, None)
+    Streams through the partition: only the running state of the current key
+    is held, never a key's list of blocks.
+    """
+    cols = [
+        "key", "blk", "n", "end_code", "rs_idx", "rs_seq", "rs_millis", "first_x", "last_x",
+        "first_seq", "first_millis", "chg_idx", "chg_seq", "chg_millis", "init_code",
+    ]
     out = []
-    for r in pdf.itertuples(index=False):
-        out.append((r.key, int(r.blk), code, rank, rs[0], rs[1], rs[2], prev_x, run[0], run[1], run[2]))
-        idx = int(r.rs_idx[code])
+    cur = None
+    for (key, blk, n, end_code, rs_idx, rs_seq, rs_millis, first_x, last_x, first_seq,
+         first_millis, chg_idx, chg_seq, chg_millis, init_code) in _rows(batches, cols):
+        if key != cur:
+            cur = key
+            code = 0 if init_code is None else int(init_code)
+            rank = 0
+            rs = (None, None, None)
+            prev_x = None
+            run = (None, None, None)
+        out.append((key, blk, code, rank, rs[0], rs[1], rs[2], prev_x, run[0], run[1], run[2]))
+        idx = rs_idx[code]
         if idx >= 0:
-            rs = (_none(r.rs_seq[code]), _none(r.rs_millis[code]), rank + idx)
-        chg = int(r.chg_idx)
-        if chg >= 0:
-            run = (_none(r.chg_seq), _none(r.chg_millis), rank + chg)
-        elif prev_x is None or int(r.first_x) != prev_x:
-            run = (_none(r.first_seq), _none(r.first_millis), rank)
-        code = int(r.end_code[code])
-        rank += int(r.n)
-        prev_x = int(r.last_x)
-    res = pd.DataFrame(out, columns=[f.name for f in _CARRY_SCHEMA.fields])
-    for c in ["c_rs_seq", "c_rs_millis", "c_rs_rank", "c_prev_x", "c_run_seq", "c_run_millis", "c_run_rank"]:
-        res[c] = res[c].astype("Int64")
-    return res
+            rs = (rs_seq[code], rs_millis[code], rank + idx)
+        if chg_idx >= 0:
+            run = (chg_seq, chg_millis, rank + chg_idx)
+        elif prev_x is None or first_x != prev_x:
+            run = (first_seq, first_millis, rank)
+        code = end_code[code]
+        rank += n
+        prev_x = last_x
+        if len(out) >= 8192:
+            yield _to_batch(out, _CARRY_SCHEMA)
+            out = []
+    if out:
+        yield _to_batch(out, _CARRY_SCHEMA)
 
 
 # ---------------------------------------------------------------- pass 3
@@ -343,7 +351,7 @@ def _emit(batches):
 
 # ---------------------------------------------------------------- driver
 
-def block_width(df: DataFrame, order_col: str = "o1", max_blocks: int = 4096, min_width: int = 4096):
+def block_width(df: DataFrame, order_col: str = "o1", max_blocks: int = 4096, min_width: int = 1 << 20):
     """Width of one block of the order column so that a key has at most ``max_blocks`` blocks."""
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     if row is None or row["lo"] is None:
@@ -356,7 +364,7 @@ def debounce_scan(
     df: DataFrame,
     init: DataFrame | None = None,
     max_blocks: int = 4096,
-    min_width: int = 4096,
+    min_width: int = 1 << 20,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Run the debounce over ``df`` and return one row per reading (``SCAN_SCHEMA``).
@@ -373,6 +381,8 @@ def debounce_scan(
         F.col("key").cast("string"), F.col("o1").cast("long"), F.col("o2").cast("long"),
         F.col("seq").cast("long"), F.col("millis").cast("long"), F.col("x").cast("int"),
     )
+    # Written once to the checkpoint folder: the width probe and the passes read it back.
+    base = base.checkpoint(eager=True)
     lo, width = block_width(base, "o1", max_blocks, min_width)
     blocks = base.withColumn("blk", F.floor((F.col("o1") - F.lit(lo)) / F.lit(width)).cast("long"))
     blocks = blocks.repartition(nparts, "key", "blk").sortWithinPartitions("key", "blk", "o1", "o2")
@@ -382,7 +392,12 @@ def debounce_scan(
         summaries = summaries.join(init.select("key", F.col("init_code").cast("int")), "key", "left")
     else:
         summaries = summaries.withColumn("init_code", F.lit(None).cast("int"))
-    carry = summaries.groupBy("key").applyInPandas(_carry, _CARRY_SCHEMA)
+    carry = (
+        summaries.repartition(nparts, "key").sortWithinPartitions("key", "blk")
+        .select("key", "blk", "n", "end_code", "rs_idx", "rs_seq", "rs_millis", "first_x", "last_x",
+                "first_seq", "first_millis", "chg_idx", "chg_seq", "chg_millis", "init_code")
+        .mapInArrow(_carry, _CARRY_SCHEMA)
+    )
 
     joined = blocks.join(carry, ["key", "blk"], "inner").sortWithinPartitions("key", "blk", "o1", "o2")
     cols = [
