@@ -53,11 +53,16 @@ def stored_vs_scored(decoded: DataFrame, names=FEATURES) -> DataFrame:
 
 
 def metric_profile(decoded: DataFrame, names=FEATURES) -> DataFrame:
-    """Per (metric name, type): entries, messages holding one, distinct motors, scored."""
-    ex = decoded.select("partition", "seq", "motor_id", F.explode("payload.metric").alias("m"))
-    per_msg = ex.groupBy(
-        F.col("m.name").alias("metric"), F.col("m.type").alias("type"), "partition", "seq", "motor_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    """Per (metric name, type): entries, messages holding one, distinct motors, scored.
+
+    Copies of a message are removed on the exploded (name, type) rows, which
+    are far smaller than the payloads. Partitioning by message once lets the
+    copy removal and the per-message count share one exchange.
+    """
+    ex = decoded.select("partition", "seq", "motor_id", F.posexplode("payload.metric").alias("pos", "m"))
+    ex = ex.select("partition", "seq", "pos", "motor_id", F.col("m.name").alias("metric"), F.col("m.type").alias("type"))
+    ex = ex.repartition("partition", "seq").dropDuplicates(["partition", "seq", "pos"])
+    per_msg = ex.groupBy("metric", "type", "partition", "seq", "motor_id").agg(F.count(F.lit(1)).alias("n"))
     return per_msg.groupBy("metric", "type").agg(
         F.sum("n").alias("entries"),
         F.count(F.lit(1)).alias("messages"),

@@ -1,9 +1,11 @@
 """Jobs over the message log: decode, explode, profile, newest payloads, scoring.
 
 Each job takes a Spark session and the folder of stored tables and returns a
-DataFrame. Decoding is one Arrow pass per job; copies of a message (equal
-topic, partition and offset) are removed on the raw bytes before decoding
-wherever a count depends on them.
+DataFrame. Decoding is one narrow Arrow pass per job. Copies of a message
+(equal topic, partition and offset) are removed where a result depends on
+them: on the small projection a job needs (features, metric names, lags),
+or on the raw bytes when the job returns whole payloads or metric rows.
+Newest-payload picks are idempotent and skip that step.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from rotorcast.config import DAY_MS, FEATURES, TTF_MS, table_path, work_dir
 from rotorcast.functions.alerts import time_to_failure
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.forest import hard_vote, load_stored_forest
+from rotorcast.operators.joins import join_small
 from rotorcast.operators.newest import newest, newest_payload_per_batch as newest_per_batch
 from rotorcast.schemas import MODEL_NODES, TELEMETRY
 from rotorcast.sources.messages import IDENTITY, decoded_messages, read_messages
@@ -35,6 +38,12 @@ def _good(spark, tables_dir, **kw):
     return _decoded(spark, tables_dir, **kw).where(F.col("error").isNull())
 
 
+def _decoded_late_dedupe(spark, tables_dir, **kw):
+    """Decoded messages, copies not yet removed: the caller removes them on its
+    small projection, so the raw log is never shuffled."""
+    return _decoded(spark, tables_dir, dedupe=False, **kw)
+
+
 def read_forest(spark: SparkSession, tables_dir: str) -> dict:
     nodes = spark.read.schema(MODEL_NODES).parquet(table_path(tables_dir, "model_nodes"))
     return load_stored_forest(nodes)
@@ -51,8 +60,8 @@ def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that cannot be decoded, with their raw bytes; written as a quarantine table."""
-    bad = _decoded(spark, tables_dir, keep_value=True).where(F.col("error").isNotNull())
-    bad = bad.select("partition", "seq", "motor_id", "value", "error")
+    bad = _decoded_late_dedupe(spark, tables_dir, keep_value=True).where(F.col("error").isNotNull())
+    bad = bad.select("partition", "seq", "motor_id", "value", "error").dropDuplicates(["partition", "seq"])
     return write_table(bad, work_dir(spark, "decode_quarantine") + "/quarantine")
 
 
@@ -61,19 +70,26 @@ def explode_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.explode_telemetry(_good(spark, tables_dir))
 
 
+def _features(spark, tables_dir):
+    good = _decoded_late_dedupe(spark, tables_dir).where(F.col("error").isNull())
+    return TL.pivot_features(good).dropDuplicates(["partition", "seq"])
+
+
 def pivot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scorer's six features of every decoded payload."""
-    return TL.pivot_features(_good(spark, tables_dir))
+    return _features(spark, tables_dir)
 
 
 def metric_name_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric names and types across decoded payloads, and which the scorer reads."""
-    return TL.metric_profile(_good(spark, tables_dir))
+    good = _decoded_late_dedupe(spark, tables_dir).where(F.col("error").isNull())
+    return TL.metric_profile(good)
 
 
 def stored_vs_scored_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric entries whose stored value differs from the scored value."""
-    return TL.stored_vs_scored(_good(spark, tables_dir))
+    good = _decoded_late_dedupe(spark, tables_dir).where(F.col("error").isNull())
+    return TL.stored_vs_scored(good).dropDuplicates(["partition", "seq", "pos"])
 
 
 def _newest_input(spark, tables_dir):
@@ -92,10 +108,23 @@ def newest_payload_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of messages with the same key and identical bytes under different offsets."""
+    """Groups of messages with the same key and identical bytes under different offsets.
+
+    Candidate groups are found on (key, 64-bit hash, length) without moving
+    any bytes; only the candidates' messages are then grouped exactly by their
+    bytes, so a hash collision can never merge different payloads.
+    """
     m = _messages(spark, tables_dir).where(F.col("key").isNotNull())
-    m = m.select(*IDENTITY, "key", "value", "arrived_at").repartition("key", "value")
-    one = m.dropDuplicates(["key", "value", *IDENTITY])
+    m = m.select(*IDENTITY, "key", "value", "arrived_at").withColumn("_h", F.xxhash64("value")).withColumn(
+        "_len", F.length("value")
+    )
+    cand = (
+        m.select(*IDENTITY, "key", "_h", "_len").dropDuplicates(IDENTITY)
+        .groupBy("key", "_h", "_len").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2).select("key", "_h", "_len")
+    )
+    m = join_small(m, cand, ["key", "_h", "_len"], "left_semi")
+    one = m.dropDuplicates(IDENTITY)
     g = one.groupBy("key", "value").agg(
         F.min("offset").alias("first_seq"),
         F.max("offset").alias("last_seq"),
@@ -110,9 +139,11 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per motor: how late payloads arrive after their own timestamp."""
-    d = _good(spark, tables_dir, with_arrival=True).where(F.col("motor_id").isNotNull())
+    d = _decoded_late_dedupe(spark, tables_dir, with_arrival=True)
+    d = d.where(F.col("error").isNull() & F.col("motor_id").isNotNull())
     lag = F.unix_millis("arrived_at") - F.col("payload.timestamp")
-    d = d.select("motor_id", F.col("payload.timestamp").alias("ts"), lag.alias("lag_ms"))
+    d = d.select("partition", "seq", "motor_id", F.col("payload.timestamp").alias("ts"), lag.alias("lag_ms"))
+    d = d.dropDuplicates(["partition", "seq"])
     return d.groupBy("motor_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("ts").alias("timed"),
@@ -134,7 +165,7 @@ def approx_distinct_motors_per_hour(spark: SparkSession, tables_dir: str) -> Dat
 def predict_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard-vote forest class of every decoded payload, with the vote counts."""
     forest = read_forest(spark, tables_dir)
-    feats = TL.pivot_features(_good(spark, tables_dir))
+    feats = _features(spark, tables_dir)
     scored = hard_vote(feats, forest, list(FEATURES))
     return scored.select("partition", "seq", "motor_id", "millis", "state", "votes_0", "votes_1", "votes_2")
 
@@ -143,10 +174,9 @@ def score_newest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each motor's current state: the forest's vote on its newest decodable payload."""
     forest = read_forest(spark, tables_dir)
     d = _newest_input(spark, tables_dir).where(F.col("motor_id").isNotNull())
-    d = d.withColumn("_t", F.coalesce(F.col("millis"), F.lit(0)))
-    top = newest(d, ["motor_id"], [F.col("_t"), F.col("seq")], ["seq", "millis", "payload"])
-    feats = top.select("motor_id", "seq", "millis", *TL.feature_columns_of("payload"))
-    scored = hard_vote(feats, forest, list(FEATURES))
+    d = d.select("motor_id", "seq", "millis", F.coalesce(F.col("millis"), F.lit(0)).alias("_t"), *TL.feature_columns_of("payload"))
+    top = newest(d, ["motor_id"], [F.col("_t"), F.col("seq")], ["seq", "millis", *FEATURES])
+    scored = hard_vote(top, forest, list(FEATURES))
     return scored.select("motor_id", "seq", "millis", "state", time_to_failure(F.col("state")).alias("ttf_ms"))
 
 
