@@ -124,6 +124,22 @@ def _decode_fn(value_col: str, keep_value: bool):
     return run
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before a Python pass when the input has few partitions.
+
+    A small log, or a source with one partition per topic, would otherwise
+    decode on a few cores; a large input already has many splits and is left
+    as it is. Streams are always spread, as Kafka's ``minPartitions`` would.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_payloads(
     df: DataFrame, value_col: str = "value", keep_value: bool = False, on_error: str = "keep"
 ) -> DataFrame:
@@ -135,6 +151,7 @@ def decode_payloads(
     the caller needs before decoding: the Arrow pass is opaque to column pruning.
     """
     ship_package(df.sparkSession)
+    df = spread(df)
     out_fields = [f for f in df.schema.fields if keep_value or f.name != value_col]
     schema = T.StructType(
         out_fields

@@ -201,20 +201,23 @@ def tree_labels(df: DataFrame, forest: dict, features: list[str]) -> DataFrame:
 def hard_vote(df: DataFrame, forest: dict, features: list[str], classes=(0, 1, 2)) -> DataFrame:
     """Add ``votes_k`` per class and ``state``, the class with most votes (ties to the lowest).
 
-    Each step refers to the previous one once (labels, then the vote array,
-    then the argmax), so a filter on ``state`` evaluates every tree once.
+    The votes and the winner come from one ``aggregate`` over the trees' leaf
+    classes, emitted through a one-row ``inline`` generator: the generator
+    evaluates its input once per row, so the optimizer cannot copy the tree
+    walk into every output column.
     """
     base = [f"`{c}`" for c in df.columns]
     lab = tree_labels(df, forest, features)
-    ks = ", ".join(str(k) for k in classes)
-    v = lab.selectExpr(*base, f"transform(array({ks}), k -> size(filter(_labels, l -> l = k))) AS _v")
+    zeros = ", ".join("0" for _ in classes)
     cls = _json_array(list(classes), "int")
-    out = v.selectExpr(
-        *base,
-        *[f"CAST(_v[{i}] AS INT) AS votes_{k}" for i, k in enumerate(classes)],
-        f"CAST(get({cls}, {_ARGMAX.format(arr='_v', t='INT')}) AS INT) AS state",
+    fields = ", ".join(f"'votes_{k}', acc[{i}]" for i, k in enumerate(classes))
+    best = _ARGMAX.format(arr="acc", t="INT")
+    r = (
+        f"aggregate(_labels, array({zeros}), "
+        f"(acc, l) -> transform(acc, (c, k) -> c + IF(get({cls}, k) = l, 1, 0)), "
+        f"acc -> named_struct({fields}, 'state', get({cls}, {best})))"
     )
-    return out
+    return lab.selectExpr(*base, f"inline(array({r}))")
 
 
 def soft_vote_index(df: DataFrame, forest: dict, features: list[str], n_classes: int) -> DataFrame:
@@ -238,8 +241,9 @@ def soft_vote_index(df: DataFrame, forest: dict, features: list[str], n_classes:
         f"aggregate(array({', '.join(probs)}), array({zero}), "
         "(acc, p) -> IF(p IS NULL, acc, zip_with(acc, p, (a, b) -> a + b)))"
     )
-    p = walked.selectExpr(*base, f"{sums} AS _p")
-    return p.selectExpr(*base, f"CAST({_ARGMAX.format(arr='_p', t='DOUBLE')} AS DOUBLE) AS prediction_index")
+    best = _ARGMAX.format(arr="p", t="DOUBLE")
+    r = f"aggregate(array({sums}), CAST(NULL AS DOUBLE), (a, p) -> CAST({best} AS DOUBLE))"
+    return walked.selectExpr(*base, f"inline(array(named_struct('prediction_index', {r})))")
 
 
 # ---------------------------------------------------------------- Spark ML export
