@@ -351,20 +351,32 @@ def _emit(batches):
 
 # ---------------------------------------------------------------- driver
 
-def block_width(df: DataFrame, order_col: str = "o1", max_blocks: int = 4096, min_width: int = 1 << 20):
-    """Width of one block of the order column so that a key has at most ``max_blocks`` blocks."""
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+def block_width(
+    df: DataFrame, order_col: str = "o1", max_blocks: int = 4096, rows_per_block: int = 1 << 17
+):
+    """Cut of the order column into blocks: returns ``(lo, hi, width)``.
+
+    The busiest key is cut into about ``rows_per_block`` rows per block, but
+    never into more than ``max_blocks`` blocks; every other key then has at
+    most as many blocks as that key and never more blocks than rows. When the
+    busiest key fits in one block, the whole span is one block.
+    """
+    per_key = df.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")
+    )
+    row = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if row is None or row["lo"] is None:
-        return 0, min_width
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return int(row["lo"]), max(min_width, -(-span // max_blocks))
+        return 0, 0, 1
+    lo, hi = int(row["lo"]), int(row["hi"])
+    blocks = min(max_blocks, max(1, -(-int(row["n"]) // rows_per_block)))
+    return lo, hi, max(1, -(-(hi - lo + 1) // blocks))
 
 
 def debounce_scan(
     df: DataFrame,
     init: DataFrame | None = None,
     max_blocks: int = 4096,
-    min_width: int = 1 << 20,
+    rows_per_block: int = 1 << 17,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Run the debounce over ``df`` and return one row per reading (``SCAN_SCHEMA``).
@@ -383,9 +395,29 @@ def debounce_scan(
     )
     # Written once to the checkpoint folder: the width probe and the passes read it back.
     base = base.checkpoint(eager=True)
-    lo, width = block_width(base, "o1", max_blocks, min_width)
+    lo, hi, width = block_width(base, "o1", max_blocks, rows_per_block)
     blocks = base.withColumn("blk", F.floor((F.col("o1") - F.lit(lo)) / F.lit(width)).cast("long"))
     blocks = blocks.repartition(nparts, "key", "blk").sortWithinPartitions("key", "blk", "o1", "o2")
+    cols = [
+        "key", "blk", "o1", "o2", "seq", "millis", "x", "start_code", "start_rank",
+        "c_rs_seq", "c_rs_millis", "c_rs_rank", "c_prev_x", "c_run_seq", "c_run_millis", "c_run_rank",
+    ]
+    if hi - lo < width:
+        # One block per key: every block starts from the key's initial state.
+        start = F.lit(0)
+        if init is not None:
+            blocks = blocks.join(init.select("key", F.col("init_code").cast("int").alias("_init")), "key", "left")
+            blocks = blocks.sortWithinPartitions("key", "blk", "o1", "o2")
+            start = F.coalesce(F.col("_init"), F.lit(0))
+        nul = F.lit(None)
+        first = blocks.select(
+            "key", "blk", "o1", "o2", "seq", "millis", "x", start.cast("int").alias("start_code"),
+            F.lit(0).cast("long").alias("start_rank"), nul.cast("long").alias("c_rs_seq"),
+            nul.cast("long").alias("c_rs_millis"), nul.cast("long").alias("c_rs_rank"),
+            nul.cast("int").alias("c_prev_x"), nul.cast("long").alias("c_run_seq"),
+            nul.cast("long").alias("c_run_millis"), nul.cast("long").alias("c_run_rank"),
+        )
+        return first.mapInArrow(_emit, SCAN_SCHEMA)
 
     summaries = blocks.select("key", "blk", "x", "seq", "millis").mapInArrow(_summaries, _SUMMARY_SCHEMA)
     if init is not None:
@@ -400,10 +432,6 @@ def debounce_scan(
     )
 
     joined = blocks.join(carry, ["key", "blk"], "inner").sortWithinPartitions("key", "blk", "o1", "o2")
-    cols = [
-        "key", "blk", "o1", "o2", "seq", "millis", "x", "start_code", "start_rank",
-        "c_rs_seq", "c_rs_millis", "c_rs_rank", "c_prev_x", "c_run_seq", "c_run_millis", "c_run_rank",
-    ]
     return joined.select(*cols).mapInArrow(_emit, SCAN_SCHEMA)
 
 

@@ -61,7 +61,7 @@ def _random_rows(seed, hot_rows=3000):
 def test_blocked_scan_equals_plain_fold(spark):
     rows = _random_rows(3)
     df = spark.createDataFrame(rows, "key string, o1 long, o2 long, seq long, millis long, x int")
-    got = D.debounce_scan(df, min_width=32, max_blocks=64).collect()
+    got = D.debounce_scan(df, rows_per_block=40, max_blocks=64).collect()
     by = {}
     for r in rows:
         by.setdefault(r[0], []).append(r)
