@@ -24,8 +24,9 @@ from rotorcast.operators.debounce import (
 
 
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
-    """One row per prediction: rows equal in ``seq`` are copies."""
-    return predictions.dropDuplicates(["seq"])
+    """One row per prediction: rows equal in ``seq`` are exact copies, so a plain
+    (hash-aggregated) distinct removes them."""
+    return predictions.distinct()
 
 
 def prediction_problems(predictions: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def metric_profile(decoded: DataFrame, names=FEATURES) -> DataFrame:
     """
     ex = decoded.select("partition", "seq", "motor_id", F.posexplode("payload.metric").alias("pos", "m"))
     ex = ex.select("partition", "seq", "pos", "motor_id", F.col("m.name").alias("metric"), F.col("m.type").alias("type"))
-    ex = ex.repartition("partition", "seq").dropDuplicates(["partition", "seq", "pos"])
+    ex = ex.repartition("partition", "seq").distinct()
     per_msg = ex.groupBy("metric", "type", "partition", "seq", "motor_id").agg(F.count(F.lit(1)).alias("n"))
     return per_msg.groupBy("metric", "type").agg(
         F.sum("n").alias("entries"),

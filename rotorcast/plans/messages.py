@@ -61,7 +61,7 @@ def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that cannot be decoded, with their raw bytes; written as a quarantine table."""
     bad = _decoded_late_dedupe(spark, tables_dir, keep_value=True).where(F.col("error").isNotNull())
-    bad = bad.select("partition", "seq", "motor_id", "value", "error").dropDuplicates(["partition", "seq"])
+    bad = bad.select("partition", "seq", "motor_id", "value", "error").distinct()
     return write_table(bad, work_dir(spark, "decode_quarantine") + "/quarantine")
 
 
@@ -72,7 +72,7 @@ def explode_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _features(spark, tables_dir):
     good = _decoded_late_dedupe(spark, tables_dir).where(F.col("error").isNull())
-    return TL.pivot_features(good).dropDuplicates(["partition", "seq"])
+    return TL.pivot_features(good).distinct()
 
 
 def pivot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def metric_name_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_vs_scored_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric entries whose stored value differs from the scored value."""
     good = _decoded_late_dedupe(spark, tables_dir).where(F.col("error").isNull())
-    return TL.stored_vs_scored(good).dropDuplicates(["partition", "seq", "pos"])
+    return TL.stored_vs_scored(good).distinct()
 
 
 def _newest_input(spark, tables_dir):
@@ -119,12 +119,12 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "_len", F.length("value")
     )
     cand = (
-        m.select(*IDENTITY, "key", "_h", "_len").dropDuplicates(IDENTITY)
+        m.select(*IDENTITY, "key", "_h", "_len").distinct()
         .groupBy("key", "_h", "_len").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2).select("key", "_h", "_len")
     )
     m = join_small(m, cand, ["key", "_h", "_len"], "left_semi")
-    one = m.dropDuplicates(IDENTITY)
+    one = m.distinct()
     g = one.groupBy("key", "value").agg(
         F.min("offset").alias("first_seq"),
         F.max("offset").alias("last_seq"),
@@ -143,7 +143,7 @@ def payload_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = d.where(F.col("error").isNull() & F.col("motor_id").isNotNull())
     lag = F.unix_millis("arrived_at") - F.col("payload.timestamp")
     d = d.select("partition", "seq", "motor_id", F.col("payload.timestamp").alias("ts"), lag.alias("lag_ms"))
-    d = d.dropDuplicates(["partition", "seq"])
+    d = d.distinct()
     return d.groupBy("motor_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("ts").alias("timed"),
@@ -155,7 +155,7 @@ def payload_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_motors_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact messages and estimated distinct motors per arrival hour."""
-    m = _messages(spark, tables_dir).select(*IDENTITY, "key", "arrived_at").dropDuplicates(IDENTITY)
+    m = _messages(spark, tables_dir).select(*IDENTITY, "key", "arrived_at").distinct()
     return m.groupBy(F.date_trunc("hour", "arrived_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("key", 0.01).alias("motors"),

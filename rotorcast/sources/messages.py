@@ -40,8 +40,12 @@ def read_messages_stream(
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """Keep one row per message identity (topic, partition, offset)."""
-    return df.dropDuplicates(IDENTITY)
+    """Keep one row per message identity (topic, partition, offset).
+
+    Copies are exact, so a distinct over the selected columns removes them
+    with a hash aggregate instead of a sort.
+    """
+    return df.distinct()
 
 
 def decoded_messages(

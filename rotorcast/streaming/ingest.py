@@ -26,7 +26,6 @@ from rotorcast.config import table_path, work_dir
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.decode import decode_payloads
 from rotorcast.schemas import MESSAGES, TELEMETRY
-from rotorcast.sources.messages import IDENTITY
 from rotorcast.sources.sinks import insert_new
 from rotorcast.sources.telemetry_table import COLUMNS, KEY, REJECT_COLUMNS, create_telemetry_table
 from rotorcast.streaming.common import exists, read_stream, run_to_end, touch
@@ -70,7 +69,7 @@ _QUARANTINE_SCHEMA = "partition int, seq bigint, motor_id string, value binary,
 
 
 def _stage(spark: SparkSession, run: IngestRun, batch: DataFrame, stage: str) -> None:
-    msgs = batch.dropDuplicates(IDENTITY).select(
+    msgs = batch.distinct().select(
         "partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value"
     )
     decoded = decode_payloads(msgs, keep_value=True).checkpoint(eager=True)
@@ -195,7 +194,7 @@ def profile_batch_writer(root: str):
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = batch.dropDuplicates(IDENTITY).select(
+        msgs = batch.distinct().select(
             "partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value"
         )
         seen = _read_or_empty(spark, root + "/seen", _SEEN)
