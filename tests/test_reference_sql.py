@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rotorcast.plans import history, maintenance, messages
+from rotorcast.plans import history, maintenance, messages, models
 from rotorcast.plans.reference import reference_names, reference_sql
 from tests.compare import assert_same, duck
 
@@ -28,6 +28,10 @@ JOBS = {
     "forest_summary": history.forest_summary,
     "score_stored_readings": history.score_stored_readings,
     "duplicate_messages": messages.duplicate_messages,
+    "parse_training_rows": models.parse_training_rows,
+    "training_parse_errors": models.training_parse_errors,
+    "formula_features": models.formula_features,
+    "index_labels": models.index_labels,
 }
 
 
@@ -40,7 +44,7 @@ def test_job_matches_reference(spark, tables, name):
     assert_same(JOBS[name](spark, tables), duck(tables), reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["debounce_alerts", "motor_status", "fault_episodes", "telemetry_readings_wide", "updated_motor_state"])
+@pytest.mark.parametrize("name", ["debounce_alerts", "motor_status", "fault_episodes", "telemetry_readings_wide", "updated_motor_state", "parse_training_rows", "training_parse_errors", "index_labels"])
 def test_job_matches_reference_on_odd_rows(spark, name):
     import os
 
