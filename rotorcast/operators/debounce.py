@@ -349,7 +349,7 @@ def _emit(batches):
         yield _to_batch(out, SCAN_SCHEMA)
 
 
-# ---------------------------------------------------------------- driver
+# ---------------------------------------------------------------- the scan
 
 def block_width(
     df: DataFrame, order_col: str = "o1", max_blocks: int = 4096, rows_per_block: int = 1 << 17
