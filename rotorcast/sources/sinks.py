@@ -26,17 +26,27 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def insert_new(df: DataFrame, path: str, key_cols: list[str]) -> DataFrame:
+def insert_new(df: DataFrame, path: str, key_cols: list[str], range_col: str | None = None) -> DataFrame:
     """Append only rows whose key is not yet in the table at ``path``.
 
     Writing the same rows twice leaves one row per key, so a retried job or a
-    replayed micro-batch never duplicates an outbound message.
+    replayed micro-batch never duplicates an outbound message. With
+    ``range_col`` (a key column that grows with time, such as ``seq``) only
+    stored rows inside the new rows' range are read, so the check costs the
+    size of the batch, not of the whole table.
     """
     spark = df.sparkSession
     new = df.dropDuplicates(key_cols)
     if _exists(spark, path):
-        have = spark.read.schema(df.schema).parquet(path).select(*key_cols)
-        new = new.join(have, key_cols, "left_anti")
+        have = spark.read.schema(df.schema).parquet(path)
+        if range_col is not None:
+            from pyspark.sql import functions as F
+
+            rng = df.agg(F.min(range_col).alias("lo"), F.max(range_col).alias("hi")).first()
+            if rng is None or rng["lo"] is None:
+                return spark.read.schema(df.schema).parquet(path)
+            have = have.where(F.col(range_col).between(rng["lo"], rng["hi"]))
+        new = new.join(have.select(*key_cols), key_cols, "left_anti")
     new.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

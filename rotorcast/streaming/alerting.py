@@ -107,9 +107,9 @@ def alert_batch_writer(run: AlertRun):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         alerts = batch.checkpoint(eager=True)
-        insert_new(alerts, run.alerts, ["motor_id", "seq"])
+        insert_new(alerts, run.alerts, ["motor_id", "seq"], range_col="seq")
         events = maintenance_events(alerts)
-        insert_new(outbox_rows(events), run.outbox, ["motor_id", "seq"])
+        insert_new(outbox_rows(events), run.outbox, ["motor_id", "seq"], range_col="seq")
         days = [r.day for r in events.select(F.to_date(F.timestamp_millis("timestamp")).alias("day")).distinct().collect()]
         if days:
             every = maintenance_events(_read(spark, run.alerts, ALERT_SCHEMA))
@@ -129,7 +129,7 @@ def run_prediction_stream(spark: SparkSession, tables_dir: str, max_files_per_tr
     bad = preds.withColumn("problem", state_problem(F.col("state"))).where(F.col("problem").isNotNull())
 
     def write_bad(batch, epoch_id):
-        insert_new(batch.select("seq", "motor_id", "millis", "state", "problem"), run.quarantine, ["seq"])
+        insert_new(batch.select("seq", "motor_id", "millis", "state", "problem"), run.quarantine, ["seq"], range_col="seq")
 
     q1 = (
         bad.writeStream.foreachBatch(write_bad).option("checkpointLocation", run.quarantine_checkpoint)
@@ -264,7 +264,7 @@ def drain_open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
 def alert_outbox_writer(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         events = maintenance_events(batch)
-        insert_new(outbox_rows(events), path, ["motor_id", "seq"])
+        insert_new(outbox_rows(events), path, ["motor_id", "seq"], range_col="seq")
 
     return write
 

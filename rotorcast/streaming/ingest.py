@@ -84,11 +84,15 @@ def _stage(spark: SparkSession, run: IngestRun, batch: DataFrame, stage: str) ->
         prov.where(F.col("seq").between(lo, hi)).select(*ROW_ID)
         .unionByName(rej.where(F.col("seq").between(lo, hi)).select(*ROW_ID))
     )
-    rows = rows.join(seen, ROW_ID, "left_anti")
+    rows = rows.join(seen, ROW_ID, "left_anti").checkpoint(eager=True)
     null_key = F.col("motor_id").isNull() | F.col("millis").isNull() | F.col("metric").isNull()
     keyed = rows.where(~null_key)
-    table_keys = spark.table(run.table).select(*KEY).distinct().withColumn("_in_table", F.lit(True))
-    stream_keys = prov.select(*KEY).distinct().withColumn("_by_stream", F.lit(True))
+    # Stored keys are looked up only inside the batch's time range.
+    t = keyed.agg(F.min("millis").alias("lo"), F.max("millis").alias("hi")).first()
+    t_lo, t_hi = (t["lo"], t["hi"]) if t is not None and t["lo"] is not None else (0, -1)
+    in_range = F.col("millis").between(t_lo, t_hi)
+    table_keys = spark.table(run.table).where(in_range).select(*KEY).distinct().withColumn("_in_table", F.lit(True))
+    stream_keys = prov.where(in_range).select(*KEY).distinct().withColumn("_by_stream", F.lit(True))
     first = Window.partitionBy(*KEY).orderBy("seq", "pos", "partition")
     keyed = (
         keyed.join(table_keys, KEY, "left")
@@ -109,14 +113,16 @@ def _stage(spark: SparkSession, run: IngestRun, batch: DataFrame, stage: str) ->
 
 def _apply(spark: SparkSession, run: IngestRun, stage: str) -> None:
     errors = spark.read.schema(_QUARANTINE_SCHEMA).parquet(stage + "/errors")
-    insert_new(errors, run.quarantine, ["partition", "seq"])
+    insert_new(errors, run.quarantine, ["partition", "seq"], range_col="seq")
     classified = spark.read.schema(_REJECT_SCHEMA).parquet(stage + "/classified")
-    insert_new(classified.where(F.col("reason").isNotNull()), run.rejects, ROW_ID)
+    insert_new(classified.where(F.col("reason").isNotNull()), run.rejects, ROW_ID, range_col="seq")
     accepted = classified.where(F.col("reason").isNull())
-    have = spark.table(run.table).select(*KEY)
-    accepted.join(have, KEY, "left_anti").select(*COLUMNS).write.insertInto(run.table)
-    spark.catalog.refreshTable(run.table)
-    insert_new(accepted.select(*ROW_ID, *KEY), run.provenance, ROW_ID)
+    t = accepted.agg(F.min("millis").alias("lo"), F.max("millis").alias("hi")).first()
+    if t is not None and t["lo"] is not None:
+        have = spark.table(run.table).where(F.col("millis").between(t["lo"], t["hi"])).select(*KEY)
+        accepted.join(have, KEY, "left_anti").select(*COLUMNS).write.insertInto(run.table)
+        spark.catalog.refreshTable(run.table)
+    insert_new(accepted.select(*ROW_ID, *KEY), run.provenance, ROW_ID, range_col="seq")
 
 
 def ingest_batch_writer(run: IngestRun):
@@ -197,7 +203,9 @@ def profile_batch_writer(root: str):
         msgs = batch.distinct().select(
             "partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value"
         )
-        seen = _read_or_empty(spark, root + "/seen", _SEEN)
+        rng = msgs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        lo, hi = (rng["lo"], rng["hi"]) if rng is not None and rng["lo"] is not None else (0, -1)
+        seen = _read_or_empty(spark, root + "/seen", _SEEN).where(F.col("seq").between(lo, hi))
         msgs = msgs.join(seen, ["partition", "seq"], "left_anti")
         decoded = decode_payloads(msgs).where(F.col("error").isNull()).checkpoint(eager=True)
         ex = decoded.select("partition", "seq", "motor_id", F.explode("payload.metric").alias("m"))
@@ -210,7 +218,7 @@ def profile_batch_writer(root: str):
         insert_new(counts.select("epoch", "metric", "type", "entries", "messages"), root + "/counts", ["epoch", "metric", "type"])
         pairs = per_msg.where(F.col("motor_id").isNotNull()).select("metric", "type", "motor_id")
         insert_new(pairs, root + "/pairs", ["metric", "type", "motor_id"])
-        insert_new(msgs.select("partition", "seq"), root + "/seen", ["partition", "seq"])
+        insert_new(msgs.select("partition", "seq"), root + "/seen", ["partition", "seq"], range_col="seq")
 
     return write
 
