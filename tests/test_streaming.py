@@ -82,3 +82,24 @@ def test_ingest_stream_restart_and_replay(spark, tables):
     assert stream_rejects.count() == rejects.count()
     assert stream_rejects.select("partition", "seq", "pos", "reason").exceptAll(rejects.select("partition", "seq", "pos", "reason")).count() == 0
     assert os.path.basename(src) == "input"
+
+
+def test_alert_stream_equals_batch_composition(spark, tables):
+    from rotorcast.config import FEATURES
+    from rotorcast.operators.forest import hard_vote, load_stored_forest
+    from rotorcast.operators.newest import newest
+    from rotorcast.schemas import MODEL_NODES
+
+    got = {(r.motor_id, r.seq) for r in alerting.maintenance_alert_stream(spark, tables).collect()}
+    forest = load_stored_forest(spark.read.schema(MODEL_NODES).parquet(f"{tables}/model_nodes.parquet"))
+    d = decoded_messages(spark.read.schema(MESSAGES).parquet(f"{tables}/messages.parquet").where("topic = 'ingest'"), with_arrival=True)
+    d = d.where("error is null and motor_id is not null").select(
+        "motor_id", "seq", F.col("payload.timestamp").alias("millis"),
+        F.floor(F.unix_millis("arrived_at") / 3000).cast("long").alias("w"),
+        F.coalesce(F.col("payload.timestamp"), F.lit(0)).alias("t"), *TL.feature_columns_of("payload"),
+    )
+    top = newest(d, ["motor_id", "w"], [F.col("t"), F.col("seq")], ["seq", "millis", *FEATURES])
+    scored = hard_vote(top, forest, list(FEATURES))
+    scan = S.scan_predictions(scored.select("motor_id", "w", "seq", "millis", "state"), order=("w", "seq"))
+    want = {(r.motor_id, r.seq) for r in S.alerts(scan).collect()}
+    assert got == want
