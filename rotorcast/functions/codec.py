@@ -11,7 +11,6 @@ lacks a required field, is a decode error.
 from __future__ import annotations
 
 import gzip
-import zlib
 
 from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
@@ -147,4 +146,4 @@ def is_gzip(raw: bytes | None) -> bool:
     return raw is not None and len(raw) >= 2 and raw[0] == 0x1F and raw[1] == 0x8B
 
 
-__all__ = ["Payload", "decode", "encode", "is_gzip", "METRIC_SLOTS", "POSITION_NAMES", "zlib"]
+__all__ = ["Payload", "decode", "encode", "is_gzip", "METRIC_SLOTS", "POSITION_NAMES"]

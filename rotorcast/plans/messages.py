@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorcast.config import DAY_MS, FEATURES, TTF_MS, table_path, work_dir
+from rotorcast.config import DAY_MS, FEATURES, table_path, work_dir
 from rotorcast.functions.alerts import time_to_failure
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.forest import hard_vote, load_stored_forest
@@ -199,5 +199,3 @@ def telemetry_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     _table, rejects = _append(spark, tables_dir)
     return rejects
 
-
-__all__ = ["TTF_MS"]

@@ -59,9 +59,19 @@ def core_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.core_training_rows(TR.parsed_rows(_parsed(spark, tables_dir)))
 
 
-def fit_and_save_core(spark: SparkSession, rows: DataFrame, path: str, seed: int = 42):
+def fit_and_save_core(spark: SparkSession, rows: DataFrame, path: str, seed: int = 42, check: bool = True):
+    """Fit the core forest and save it; with ``check`` the reloaded forest must
+    predict every training row exactly as the fitted one does."""
     model = TR.train_core_model(rows, seed=seed)
     model.write().overwrite().save(path)
+    if check:
+        loaded = RandomForestClassificationModel.load(path)
+        data = TR.assemble(rows).select("features")
+        before = model.transform(data).select("features", F.col("prediction").alias("_before"))
+        both = loaded.transform(before).where(F.col("_before") != F.col("prediction"))
+        bad = both.limit(1).count()
+        if bad:
+            raise RuntimeError(f"forest reloaded from {path} predicts differently from the fitted one")
     return model
 
 
@@ -88,7 +98,7 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str, seed: int = 7) -> Dat
     rows = TR.core_training_rows(TR.parsed_rows(_parsed(spark, tables_dir))).checkpoint(eager=True)
     train, test = rows.randomSplit([0.7, 0.3], seed=seed)
     run = work_dir(spark, "holdout_model")
-    fit_and_save_core(spark, train, run + "/model", seed=seed)
+    fit_and_save_core(spark, train, run + "/model", seed=seed, check=False)
     scored = score_core(spark, run + "/model", test)
     hit = (F.col("state") == F.col("label").cast("int")).cast("double")
     return scored.agg(

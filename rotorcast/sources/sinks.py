@@ -7,8 +7,6 @@ back, so later steps read what was written rather than recomputing it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,10 +48,3 @@ def insert_new(df: DataFrame, path: str, key_cols: list[str], range_col: str | N
     new.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local mode."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["write_table", "insert_new", "local_path", "os"]

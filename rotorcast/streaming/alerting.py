@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rotorcast.config import FEATURES, MODEL_TOPIC, ship_package, table_path, work_dir
+from rotorcast.config import FEATURES, ship_package, table_path, work_dir
 from rotorcast.functions.alerts import (
-    EVENT_COLUMNS,
     maintenance_events,
     outbox_rows,
     state_problem,
@@ -317,5 +316,3 @@ def telemetry_and_alert_stream(spark: SparkSession, tables_dir: str) -> DataFram
     spark.catalog.refreshTable(run.table)
     return finish_alert_branch(spark, run.root + "/alerts")
 
-
-__all__ = ["EVENT_COLUMNS", "MODEL_TOPIC"]

@@ -14,7 +14,7 @@ from rotorcast.sources.messages import decoded_messages
 from rotorcast.sources.telemetry_table import append_telemetry as keyed_append
 from rotorcast.sources.telemetry_table import create_telemetry_table
 from rotorcast.streaming import alerting, ingest
-from rotorcast.streaming.common import read_stream, run_to_end
+from rotorcast.streaming.common import run_to_end
 
 
 def _split(spark, src, schema, order, parts, out):
