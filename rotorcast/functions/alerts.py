@@ -37,15 +37,23 @@ def time_to_failure(state: Column) -> Column:
     )
 
 
-def maintenance_events(alerts: DataFrame, event_id: str = ALERT_ID, time_col: str = "millis") -> DataFrame:
+def maintenance_events(
+    alerts: DataFrame, event_id: str = ALERT_ID, time_col: str = "millis", clock: str = "event"
+) -> DataFrame:
     """Add the event fields of each alert: id, description, timestamp, type, reason, start, end.
 
-    ``timestamp`` is the firing reading's time (0 when unknown); the maintenance
-    window starts 4 hours later and lasts 1 hour for class 1, and starts at once
-    and lasts 2 hours for class 2.
+    ``timestamp`` is the firing reading's time (0 when unknown), or with
+    ``clock="processing"`` the time the event is built; the maintenance window
+    starts 4 hours later and lasts 1 hour for class 1, and starts at once and
+    lasts 2 hours for class 2.
     """
     state = F.col("state")
-    ts = F.coalesce(F.col(time_col), F.lit(0)).cast("long")
+    if clock == "event":
+        ts = F.coalesce(F.col(time_col), F.lit(0)).cast("long")
+    elif clock == "processing":
+        ts = F.unix_millis(F.current_timestamp())
+    else:
+        raise ValueError(f"unknown clock {clock!r}")
     start_off = F.when(state == 1, F.lit(ALERT_WINDOW_MS[1][0])).otherwise(F.lit(ALERT_WINDOW_MS[2][0]))
     length = F.when(state == 1, F.lit(ALERT_WINDOW_MS[1][1])).otherwise(F.lit(ALERT_WINDOW_MS[2][1]))
     reason = F.concat(
@@ -98,3 +106,20 @@ def outbox_rows(events: DataFrame) -> DataFrame:
 def state_message(motor_id: Column, payload: Column) -> Column:
     """The scheduler's record of its last alert: 'Topic: <id>/alerts Payload:<json>'."""
     return F.concat(F.lit("Topic: "), alert_topic(motor_id), F.lit(" Payload:"), payload)
+
+
+def deliver_outbox(outbox: DataFrame, publisher_factory) -> None:
+    """Hand every outbox row to a caller's publisher, one publisher per partition.
+
+    ``publisher_factory()`` runs on the executor and returns a callable taking
+    ``(topic, payload_bytes, qos, retained)``; delivery reads the outbox table,
+    never the scheduler state, so a retried task can only re-send rows that
+    are already recorded as alerts.
+    """
+
+    def send(rows):
+        publish = publisher_factory()
+        for r in rows:
+            publish(r["topic"], bytes(r["payload"]), r["qos"], r["retained"])
+
+    outbox.select("topic", "payload", "qos", "retained").foreachPartition(send)

@@ -268,14 +268,28 @@ def alert_outbox_writer(path: str):
     return write
 
 
-def start_alert_branch(spark: SparkSession, messages: DataFrame, forest: dict, root: str):
+def start_alert_branch(spark: SparkSession, messages: DataFrame, forest: dict, root: str, trigger: dict | None = None):
+    """Start the alert branch: score, newest per window, debounce, outbox (3-second batches by default)."""
+    trigger = trigger or {"availableNow": True}
     scored = scored_messages(messages, forest)
     return (
         window_alert_stream(scored).writeStream.outputMode("append").foreachBatch(alert_outbox_writer(root + "/outbox"))
-        .option("checkpointLocation", root + "/checkpoint").trigger(availableNow=True).start()
+        .option("checkpointLocation", root + "/checkpoint").trigger(**trigger).start()
     )
 
 
+def run_pipeline(spark: SparkSession, messages: DataFrame, forest: dict, ingest_run, root: str, trigger: dict | None = None):
+    """One decoded message stream feeding storage and alerting, each with its own checkpoint.
+
+    ``trigger`` defaults to 3-second micro-batches for a long-running job;
+    pass ``{"availableNow": True}`` to process what is there and stop.
+    """
+    from rotorcast.streaming.ingest import start_ingest
+
+    trigger = trigger or {"processingTime": "3 seconds"}
+    return start_ingest(spark, messages, ingest_run, trigger), start_alert_branch(spark, messages, forest, root, trigger)
+
+
 def finish_alert_branch(spark: SparkSession, root: str) -> DataFrame:
     """Drain open windows into the outbox after the final stop; returns the outbox."""
     tail = drain_open_windows(spark, root + "/checkpoint")
@@ -303,14 +317,13 @@ def maintenance_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def telemetry_and_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storage and alerting from one decoded message stream, each with its own checkpoint."""
-    from rotorcast.streaming.ingest import new_ingest_run, start_ingest
+    from rotorcast.streaming.ingest import new_ingest_run
 
     forest = _forest(spark, tables_dir)
     run = new_ingest_run(spark, tables_dir)
     msgs = read_stream(spark, table_path(tables_dir, "messages"), MESSAGES)
     msgs = msgs.where(F.col("topic") == F.lit("ingest"))
-    storage = start_ingest(spark, msgs, run)
-    alerts = start_alert_branch(spark, msgs, forest, run.root + "/alerts")
+    storage, alerts = run_pipeline(spark, msgs, forest, run, run.root + "/alerts", {"availableNow": True})
     run_to_end(storage)
     run_to_end(alerts)
     spark.catalog.refreshTable(run.table)

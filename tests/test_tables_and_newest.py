@@ -52,3 +52,32 @@ def test_newest_payload_rules(spark):
     )
     got = {r.motor_id: (r.seq, r.millis) for r in newest_payload_per_batch(df, 3000).collect()}
     assert got == {"a": (1, 20), "b": (2, 20), "c": (1, 5), "d": (1, None)}
+
+
+def test_outbox_delivery_uses_the_callers_publisher(spark, tmp_path):
+    import json
+    import os
+
+    from rotorcast.functions.alerts import deliver_outbox, maintenance_events, outbox_rows
+
+    alerts = spark.createDataFrame([("m1", 5, 1000, 2), ("m2", 7, None, 1)], "motor_id string, seq long, millis long, state int")
+    box = outbox_rows(maintenance_events(alerts))
+    out_dir = str(tmp_path)
+
+    def factory():
+        def publish(topic, payload, qos, retained):
+            name = os.path.join(out_dir, f"{topic.replace('/', '_')}.json")
+            with open(name, "w") as fh:
+                fh.write(json.dumps({"topic": topic, "payload": payload.decode("utf-8"), "qos": qos, "retained": retained}))
+
+        return publish
+
+    deliver_outbox(box, factory)
+    sent = {f: json.load(open(os.path.join(out_dir, f))) for f in os.listdir(out_dir)}
+    assert set(sent) == {"m1_alerts.json", "m2_alerts.json"}
+    m1 = json.loads(sent["m1_alerts.json"]["payload"])
+    assert (m1["timestamp"], m1["details"]["start"], m1["details"]["end"]) == (1000, 1000, 7201000)
+    assert sent["m2_alerts.json"]["qos"] == 0 and sent["m2_alerts.json"]["retained"] is False
+    m2 = json.loads(sent["m2_alerts.json"]["payload"])
+    assert (m2["timestamp"], m2["details"]["start"], m2["details"]["end"]) == (0, 14400000, 18000000)
+    assert list(m1) == ["id", "description", "timestamp", "type", "details"]
