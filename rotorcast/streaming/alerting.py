@@ -58,6 +58,8 @@ def _debounce_state(key, pdfs, state):
         code = NEXT[t]
         last_seq = int(seq)
     state.update((int(code), last_seq, int(alerts), last_alert))
+    if not out_seq:
+        return
     yield pd.DataFrame(
         {
             "motor_id": [key[0]] * len(out_seq),
@@ -223,6 +225,8 @@ def _window_state(key, pdfs, state):
             last_w = pw
         has_p, pw, pt, pseq, pmil, pst = True, w, t, seq, millis, x
     state.update((int(code), bool(has_p), pw, pt, pseq, pmil, pst, last_w))
+    if not out:
+        return
     yield pd.DataFrame(out, columns=["motor_id", "seq", "millis", "state", "w"]).astype(
         {"seq": "Int64", "millis": "Int64", "state": "Int32", "w": "Int64"}
     )
