@@ -83,7 +83,8 @@ def publish_alerts_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def motors_needing_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Motors whose latest alert is still outstanding, with that alert's event."""
-    scan = _scan(spark, tables_dir)
+    # The scan feeds two branches; checkpointing it runs the fold once.
+    scan = _scan(spark, tables_dir).checkpoint(eager=True)
     status = S.motor_status(scan).where("scheduled").select("motor_id", F.col("last_alert_seq").alias("seq"))
     ev = event_fields(S.alerts(scan))
     return ev.join(status, ["motor_id", "seq"], "inner").select("motor_id", "seq", "state", "reason", "start", "end")
@@ -122,14 +123,23 @@ def _resumed_scan(spark, tables_dir):
 
 
 def resume_alerts_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New alerts after a restart from the saved scheduler snapshot."""
-    scan, _snap = _resumed_scan(spark, tables_dir)
+    """New alerts after a restart from the saved scheduler snapshot.
+
+    The resumed run also writes its new snapshot, ready for the next restart.
+    """
+    scan, snap = _resumed_scan(spark, tables_dir)
+    scan = scan.checkpoint(eager=True)
+    _write_snapshot(spark, scan, snap)
     return S.alerts(scan)
 
 
 def updated_motor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduler snapshot after the resumed run, written for the next restart."""
     scan, snap = _resumed_scan(spark, tables_dir)
+    return _write_snapshot(spark, scan, snap)
+
+
+def _write_snapshot(spark: SparkSession, scan: DataFrame, snap: DataFrame) -> DataFrame:
     order = F.struct("o1", "o2")
     ev = event_fields(scan.where("fired"))
     ev = ev.withColumn("_msg", state_message(F.col("motor_id"), alert_json()))
