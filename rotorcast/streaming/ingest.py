@@ -215,7 +215,7 @@ def profile_batch_writer(root: str):
         counts = per_msg.groupBy("metric", "type").agg(
             F.sum("n").alias("entries"), F.count(F.lit(1)).alias("messages")
         ).withColumn("epoch", F.lit(epoch_id).cast("long"))
-        insert_new(counts.select("epoch", "metric", "type", "entries", "messages"), root + "/counts", ["epoch", "metric", "type"])
+        insert_new(counts.select("epoch", "metric", "type", "entries", "messages"), root + "/counts", ["epoch", "metric", "type"], range_col="epoch")
         pairs = per_msg.where(F.col("motor_id").isNotNull()).select("metric", "type", "motor_id")
         insert_new(pairs, root + "/pairs", ["metric", "type", "motor_id"])
         insert_new(msgs.select("partition", "seq"), root + "/seen", ["partition", "seq"], range_col="seq")
@@ -287,7 +287,7 @@ def stream_newest_payload_per_batch(spark: SparkSession, tables_dir: str) -> Dat
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
-        insert_new(rows, root + "/updates", ["epoch", "motor_id", "batch_start_ms"])
+        insert_new(rows, root + "/updates", ["epoch", "motor_id", "batch_start_ms"], range_col="epoch")
 
     q = (
         out.writeStream.outputMode("update").foreachBatch(write)
