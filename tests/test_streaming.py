@@ -103,3 +103,46 @@ def test_alert_stream_equals_batch_composition(spark, tables):
     scan = S.scan_predictions(scored.select("motor_id", "w", "seq", "millis", "state"), order=("w", "seq"))
     want = {(r.motor_id, r.seq) for r in S.alerts(scan).collect()}
     assert got == want
+
+
+def test_profile_and_newest_streams_across_batches(spark, tables):
+    from rotorcast.operators.newest import newest_payload_per_batch
+
+    root = work_dir(spark, "test_profile_stream")
+    src = _split(spark, f"{tables}/messages.parquet", MESSAGES, "offset", 4, root + "/input")
+    # Copies of every message arrive again in a later micro-batch.
+    spark.read.parquet(src + "/part=001").write.parquet(src + "/part=998")
+
+    def stream():
+        return spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(src + "/*").where("topic = 'ingest'")
+
+    prof_root = root + "/profile"
+    run_to_end(
+        stream().writeStream.foreachBatch(ingest.profile_batch_writer(prof_root))
+        .option("checkpointLocation", prof_root + "/checkpoint").trigger(availableNow=True).start()
+    )
+    got = ingest.profile_table(spark, prof_root)
+    batch_msgs = spark.read.schema(MESSAGES).parquet(f"{tables}/messages.parquet")
+    want = TL.metric_profile(decoded_messages(batch_msgs).where("error is null"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+    win_root = root + "/newest"
+    out = ingest.newest_window_stream(stream())
+
+    def write(batch, epoch_id):
+        from rotorcast.sources.sinks import insert_new
+
+        insert_new(batch.withColumn("epoch", F.lit(epoch_id).cast("long")), win_root + "/updates", ["epoch", "motor_id", "batch_start_ms"])
+
+    run_to_end(
+        out.writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", win_root + "/checkpoint").trigger(availableNow=True).start()
+    )
+    upd = spark.read.parquet(win_root + "/updates")
+    last = upd.groupBy("motor_id", "batch_start_ms").agg(F.max_by(F.struct("seq", "millis"), "epoch").alias("v"))
+    got2 = last.select("motor_id", "batch_start_ms", F.col("v.seq").alias("seq"), F.col("v.millis").alias("millis"))
+    d = decoded_messages(batch_msgs, with_arrival=True, dedupe=False).where("error is null")
+    want2 = newest_payload_per_batch(d.select("motor_id", "seq", F.col("payload.timestamp").alias("millis"), "arrived_at"), 3000)
+    assert got2.count() == want2.count()
+    assert got2.exceptAll(want2).count() == 0
