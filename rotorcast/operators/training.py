@@ -173,7 +173,8 @@ def split_candidates(rows: DataFrame, names=FEATURES, bins: int = 32, accuracy:
         "feature", F.posexplode("q").alias("i", "threshold")
     ).select("feature", (F.col("i") + 1).cast("int").alias("bin"), "threshold")
     few_feats = stats.where(F.col("d") <= bins).select("feature")
-    vals = long.distinct().join(few_feats, "feature", "inner")
+    # At most one row per feature name, so the broadcast is bounded by len(names).
+    vals = long.join(F.broadcast(few_feats), "feature", "inner").distinct()
     w = Window.partitionBy("feature").orderBy("v")
     few = (
         vals.withColumn("prev", F.lag("v").over(w))
