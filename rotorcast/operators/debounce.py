@@ -21,8 +21,10 @@ readings into bounded blocks of the order column and runs in three passes:
 3. per block again, the fold from that start state, emitting one row per
    reading with the state before and after it.
 
-Blocks are co-partitioned by ``(key, block)`` once; passes 1 and 3 reuse that
-exchange. No group larger than one block or ``max_blocks`` summaries is built.
+The input is checkpointed once; passes 1 and 3 each hash it by ``(key,
+block)`` (pass 1 moves only the columns it reads), and pass 2 moves one
+summary row per block. No group larger than one block or ``max_blocks``
+summaries is built, and when every key fits in one block only pass 3 runs.
 """
 
 from __future__ import annotations
@@ -384,7 +386,8 @@ def debounce_scan(
     ``df`` has columns ``key`` (string), ``o1`` and ``o2`` (the order, o1 not
     NULL), ``seq``, ``millis`` (nullable longs) and ``x`` (class 0, 1 or 2), one
     row per reading. ``init`` optionally gives ``(key, init_code)`` start codes;
-    keys without one start from ``(false, 0, 0)``.
+    keys without one start from ``(false, 0, 0)``. Rows with a NULL key belong
+    to no motor and are not debounced.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -392,7 +395,7 @@ def debounce_scan(
     base = df.select(
         F.col("key").cast("string"), F.col("o1").cast("long"), F.col("o2").cast("long"),
         F.col("seq").cast("long"), F.col("millis").cast("long"), F.col("x").cast("int"),
-    )
+    ).where(F.col("key").isNotNull())
     # Written once to the checkpoint folder: the width probe and the passes read it back.
     base = base.checkpoint(eager=True)
     lo, hi, width = block_width(base, "o1", max_blocks, rows_per_block)
