@@ -66,3 +66,18 @@ def forest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, depth, root split and validity of each tree of the saved forest."""
     nodes = spark.read.schema(MODEL_NODES).parquet(table_path(tables_dir, "model_nodes"))
     return summarise(nodes)
+
+
+def telemetry_metric_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per motor and UTC day: readings, and how many lack each scored metric.
+
+    A reading lacks a metric when no row of that name is stored for it or the
+    stored value is NULL; a metric missing from every reading of a day points
+    to a sensor that stopped reporting.
+    """
+    wide = TL.readings_wide(read_telemetry(spark, tables_dir))
+    day = F.to_date(F.timestamp_millis(F.col("millis")))
+    return wide.groupBy("motor_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.count_if(F.col(n).isNull()).alias(f"missing_{n}") for n in FEATURES],
+    )

@@ -333,3 +333,9 @@ def telemetry_and_alert_stream(spark: SparkSession, tables_dir: str) -> DataFram
     spark.catalog.refreshTable(run.table)
     return finish_alert_branch(spark, run.root + "/alerts")
 
+
+
+def stream_prediction_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions the streaming debounce refused (NULL or out-of-domain state), each once."""
+    run = run_prediction_stream(spark, tables_dir)
+    return _read(spark, run.quarantine, "seq bigint, motor_id string, millis bigint, state double, problem string")

@@ -26,6 +26,7 @@ JOBS = {
     "telemetry_daily_stats": history.telemetry_daily_stats,
     "reading_gaps": history.reading_gaps,
     "forest_summary": history.forest_summary,
+    "telemetry_metric_coverage": history.telemetry_metric_coverage,
     "score_stored_readings": history.score_stored_readings,
     "duplicate_messages": messages.duplicate_messages,
     "parse_training_rows": models.parse_training_rows,

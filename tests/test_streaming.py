@@ -146,3 +146,12 @@ def test_profile_and_newest_streams_across_batches(spark, tables):
     want2 = newest_payload_per_batch(d.select("motor_id", "seq", F.col("payload.timestamp").alias("millis"), "arrived_at"), 3000)
     assert got2.count() == want2.count()
     assert got2.exceptAll(want2).count() == 0
+
+
+def test_stream_quarantine_equals_batch(spark, tables):
+    from rotorcast.plans.maintenance import prediction_validation
+
+    got = alerting.stream_prediction_quarantine(spark, tables)
+    want = prediction_validation(spark, tables)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
