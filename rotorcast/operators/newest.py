@@ -21,6 +21,16 @@ def arrival_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def utc_day(millis: Column) -> Column:
+    """UTC calendar date of an epoch-millisecond time, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
 def newest(df: DataFrame, keys: list[str], order: list[Column], keep: list[str]) -> DataFrame:
     """One row per ``keys`` group: the ``keep`` columns of the row greatest by ``order``."""
     win = F.max_by(F.struct(*[F.col(c) for c in keep]), F.struct(*order)).alias("_w")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rotorcast.config import FEATURES
 from rotorcast.functions.features import feature_columns, scored_value, stored_value
+from rotorcast.operators.newest import utc_day
 
 
 def explode_telemetry(decoded: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def daily_stats(telemetry: DataFrame) -> DataFrame:
     v = F.col("value").cast("double")
     ok = v.isNotNull() & ~F.isnan(v)
     return (
-        telemetry.withColumn("day", F.to_date(F.timestamp_millis(F.col("millis"))))
+        telemetry.withColumn("day", utc_day(F.col("millis")))
         .groupBy("motor_id", "metric", "day")
         .agg(
             F.count(F.lit(1)).alias("readings"),

@@ -10,6 +10,7 @@ from rotorcast.functions.alerts import EVENT_COLUMNS, maintenance_events
 from rotorcast.operators import scheduler as S
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.forest import hard_vote, summarise
+from rotorcast.operators.newest import utc_day
 from rotorcast.plans.messages import read_forest, read_telemetry
 from rotorcast.schemas import MODEL_NODES
 
@@ -76,7 +77,7 @@ def telemetry_metric_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     to a sensor that stopped reporting.
     """
     wide = TL.readings_wide(read_telemetry(spark, tables_dir))
-    day = F.to_date(F.timestamp_millis(F.col("millis")))
+    day = utc_day(F.col("millis"))
     return wide.groupBy("motor_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         *[F.count_if(F.col(n).isNull()).alias(f"missing_{n}") for n in FEATURES],

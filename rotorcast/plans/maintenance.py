@@ -22,6 +22,7 @@ from rotorcast.functions.alerts import (
 )
 from rotorcast.operators import scheduler as S
 from rotorcast.operators.debounce import count_col, last_col, scheduled_col
+from rotorcast.operators.newest import utc_day
 from rotorcast.schemas import MOTOR_STATE, STATE_PREDICTIONS
 from rotorcast.sources.sinks import insert_new, write_table
 
@@ -97,7 +98,7 @@ def alert_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counts_by_day(events: DataFrame) -> DataFrame:
-    day = F.to_date(F.timestamp_millis(F.col("timestamp")))
+    day = utc_day(F.col("timestamp"))
     return (
         events.withColumn("day", day)
         .groupBy("day", "state")

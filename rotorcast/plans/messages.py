@@ -18,7 +18,7 @@ from rotorcast.functions.alerts import time_to_failure
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.forest import hard_vote, load_stored_forest
 from rotorcast.operators.joins import join_small
-from rotorcast.operators.newest import newest, newest_payload_per_batch as newest_per_batch
+from rotorcast.operators.newest import newest, newest_payload_per_batch as newest_per_batch, utc_hour
 from rotorcast.schemas import MODEL_NODES, TELEMETRY
 from rotorcast.sources.messages import IDENTITY, decoded_messages, read_messages
 from rotorcast.sources.sinks import write_table
@@ -156,7 +156,7 @@ def payload_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_motors_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact messages and estimated distinct motors per arrival hour."""
     m = _messages(spark, tables_dir).select(*IDENTITY, "key", "arrived_at").distinct()
-    return m.groupBy(F.date_trunc("hour", "arrived_at").alias("hour")).agg(
+    return m.groupBy(utc_hour(F.col("arrived_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("key", 0.01).alias("motors"),
     )

@@ -27,6 +27,7 @@ from rotorcast.operators import telemetry as TL
 from rotorcast.operators.debounce import FIRE, NEXT, count_col, last_col, scheduled_col
 from rotorcast.operators.decode import decode_payloads
 from rotorcast.operators.forest import hard_vote, load_stored_forest
+from rotorcast.operators.newest import utc_day
 from rotorcast.plans.maintenance import counts_by_day
 from rotorcast.schemas import MESSAGES, MODEL_NODES, STATE_PREDICTIONS
 from rotorcast.sources.sinks import insert_new
@@ -111,7 +112,7 @@ def alert_batch_writer(run: AlertRun):
         insert_new(alerts, run.alerts, ["motor_id", "seq"], range_col="seq")
         events = maintenance_events(alerts)
         insert_new(outbox_rows(events), run.outbox, ["motor_id", "seq"], range_col="seq")
-        days = [r.day for r in events.select(F.to_date(F.timestamp_millis("timestamp")).alias("day")).distinct().collect()]
+        days = [r.day for r in events.select(utc_day(F.col("timestamp")).alias("day")).distinct().collect()]
         if days:
             every = maintenance_events(_read(spark, run.alerts, ALERT_SCHEMA))
             fresh = counts_by_day(every).where(F.col("day").isin(days))

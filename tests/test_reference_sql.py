@@ -51,3 +51,14 @@ def test_job_matches_reference_on_odd_rows(spark, name):
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(JOBS[name](spark, odd), duck(odd), reference_sql(name))
+
+
+def test_day_buckets_ignore_session_time_zone(spark, tables):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for name in ["alert_counts_by_day", "telemetry_daily_stats", "telemetry_metric_coverage"]:
+            assert_same(JOBS[name](spark, tables), duck(tables), reference_sql(name))
+        hours = messages.approx_distinct_motors_per_hour(spark, tables).collect()
+        assert all(r.hour.minute == 0 and r.hour.second == 0 for r in hours)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
