@@ -49,3 +49,23 @@ def test_gateway_predictions_are_present_labels(spark, tables):
     assert preds <= labels
     n = out.count()
     assert out.where(F.col("label").cast("string") == F.col("predicted_label")).count() >= 0.85 * n
+
+
+def test_exported_core_votes_equal_each_trees_prediction(spark, tables_small):
+    from rotorcast.config import FEATURES, work_dir
+    from rotorcast.operators import training as TR
+    from rotorcast.operators.forest import hard_vote, load_spark_forest, spark_model_nodes
+
+    rows = models.core_training_rows(spark, tables_small).checkpoint()
+    model = TR.train_core_model(rows)
+    path = work_dir(spark, "test_core_export") + "/model"
+    model.write().overwrite().save(path)
+    forest = load_spark_forest(spark_model_nodes(spark, path))
+    data = TR.assemble(rows.withColumn("rid", F.monotonically_increasing_id()))
+    mine = {r.rid: (r.votes_0, r.votes_1, r.votes_2) for r in hard_vote(data.drop("features"), forest, list(FEATURES)).collect()}
+    votes = {}
+    for tree in model.trees:
+        for r in tree.transform(data).select("rid", "prediction").collect():
+            v = votes.setdefault(r.rid, [0, 0, 0])
+            v[int(r.prediction)] += 1
+    assert {k: tuple(v) for k, v in votes.items()} == mine
