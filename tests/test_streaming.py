@@ -155,3 +155,12 @@ def test_stream_quarantine_equals_batch(spark, tables):
     want = prediction_validation(spark, tables)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_stream_daily_counts_equal_batch(spark, tables):
+    from rotorcast.plans.maintenance import alert_counts_by_day
+
+    got = alerting.stream_alert_counts_by_day(spark, tables)
+    want = alert_counts_by_day(spark, tables)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
