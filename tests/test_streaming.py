@@ -164,3 +164,16 @@ def test_stream_daily_counts_equal_batch(spark, tables):
     want = alert_counts_by_day(spark, tables)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_stream_outbox_and_quarantine_equal_batch(spark, tables):
+    from rotorcast.plans.maintenance import publish_alerts_outbox
+    from rotorcast.plans.messages import decode_errors
+
+    got = alerting.stream_alert_outbox(spark, tables)
+    want = publish_alerts_outbox(spark, tables)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    q = ingest.stream_decode_quarantine(spark, tables)
+    e = decode_errors(spark, tables)
+    assert q.select("partition", "seq", "motor_id", "value").exceptAll(e.select("partition", "seq", "motor_id", "value")).count() == 0
+    assert q.count() == e.count() and q.where("error is null or error = ''").count() == 0
