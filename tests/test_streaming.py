@@ -177,3 +177,18 @@ def test_stream_outbox_and_quarantine_equal_batch(spark, tables):
     e = decode_errors(spark, tables)
     assert q.select("partition", "seq", "motor_id", "value").exceptAll(e.select("partition", "seq", "motor_id", "value")).count() == 0
     assert q.count() == e.count() and q.where("error is null or error = ''").count() == 0
+
+
+def test_combined_application_matches_its_branches(spark, tables):
+    from rotorcast.plans.messages import append_telemetry
+
+    combined = alerting.telemetry_and_alert_stream(spark, tables)
+    alone = alerting.maintenance_alert_stream(spark, tables)
+    assert combined.count() == alone.count()
+    assert combined.exceptAll(alone).count() == 0
+    tables_in_catalog = [t.name for t in spark.catalog.listTables() if t.name.startswith("telemetry_stream_")]
+    newest = sorted(tables_in_catalog)
+    assert newest
+    batch = append_telemetry(spark, tables)
+    counts = {spark.table(n).count() for n in newest}
+    assert batch.count() in counts
