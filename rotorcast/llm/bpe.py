@@ -11,7 +11,8 @@ of the uncut text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -24,12 +25,15 @@ from tokenizers import Tokenizer
 from rotorcast.llm.common import map_arrow, text_slices
 
 #: Longest text that is encoded in one go, in characters.
-PART_CHARS = 32_768
+PART_CHARS = 65_536
 #: Characters next to a cut that tokens can depend on: more than the longest special token.
 MARGIN = 32
 #: Remembered encodings of white-space-free runs in a Python worker, and their longest length.
 KNOWN_RUNS, RUN_CHARS = 400_000, 64
 
+#: A full stop or comma that ends a word: a token of its own, so the word can share an entry.
+ENDING = re.compile(rb"[.,](?<=[a-z0-9][.,])(?=[ \n])")
+
 Part = tuple[str, np.ndarray, np.ndarray]
 
 
@@ -68,7 +72,7 @@ class Runs(dict):
         for text in texts:
             data = text.encode()
             # A-Z can share the entries of a-z, but special tokens are spelled exactly.
-            split.append((data if b"<|" in data else data.lower()).split())
+            split.append((data if b"<|" in data else ENDING.sub(rb" \g<0>", data.lower())).split())
         new = [r for r in set().union(*split) if r not in self and r not in self.older]
         for start in range(0, len(new), 1000):
             self.learn(new[start : start + 1000])
@@ -195,6 +199,21 @@ def encode(docs: DataFrame, tokenizer_file: str, part_chars: int = PART_CHARS) -
     return map_arrow(rows.where(~is_long), short, "doc_id long, ids array<int>").unionByName(joined)
 
 
+def decoder(tokenizer: Tokenizer) -> Callable[[np.ndarray], str]:
+    """The tokenizer's decoding of one array of ids, special tokens kept.
+
+    Without a decoder of its own, a tokenizer puts spaces between its tokens; a
+    table of them does the same without a list of numbers for every text.
+    """
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    tokens = np.empty(max(vocabulary.values(), default=0) + 1, object)
+    for token, i in vocabulary.items():
+        tokens[i] = token
+    return lambda ids: " ".join(tokens[ids].tolist())
+
+
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Every row of ``encoded`` (``doc_id``, ``ids``) with the text its ids decode to, as ``decoded``.
 
@@ -203,11 +222,11 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     name = ship(encoded, tokenizer_file)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load(name)
+        decoded = decoder(load(name))
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = tokenizer.decode_batch([x or [] for x in part.column("ids").to_pylist()], skip_special_tokens=False)
+                texts = [decoded(x.values.to_numpy() if x.is_valid else np.zeros(0, np.int32)) for x in part.column("ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
     return map_arrow(encoded.select("doc_id", "ids"), work, "doc_id long, ids array<int>, decoded string")
