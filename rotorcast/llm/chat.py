@@ -38,10 +38,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     """
     message = Window.partitionBy("conv_id", "turn")
     anew = F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq"))).over(message)
-    live = events.withColumn("anew", anew).where(F.col("anew").isNull() | (F.col("seq") >= F.col("anew")))
+    role = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(message)
+    live = events.withColumn("anew", anew).withColumn("role", role).where(F.col("anew").isNull() | (F.col("seq") >= F.col("anew")))
     one = F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))
     return live.groupBy("conv_id", "turn").agg(
-        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
+        F.first("role").alias("role"),
         F.array_join(F.sort_array(F.collect_list(one))["text"], "").alias("text"),
     )
 

@@ -152,7 +152,8 @@ def search(vectors: DataFrame, every: int, k: int = 20, share: float = 0.95, id_
     sample = distinct.orderBy(F.xxhash64("own"), "own").limit(SAMPLE).select("v").toPandas()["v"]
     dims = sample.map(len).mode()
     dim = int(dims[0]) if len(dims) else 0
-    x = np.array([v for v in sample if len(v) == dim]).reshape(-1, dim)
+    alike = [v for v in sample if len(v) == dim]
+    x = np.array(alike, float).reshape(len(alike), dim)
     parts = int(np.clip(distinct.count() // PART_ROWS, 1, min(MAX_PARTS, max(len(x) // 30, 1))))
     rng = np.random.default_rng(0)
     router = (np.zeros((dim, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1))
