@@ -30,6 +30,7 @@ summaries is built, and when every key fits in one block only pass 3 runs.
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -353,25 +354,31 @@ def _emit(batches):
 
 # ---------------------------------------------------------------- the scan
 
-def block_width(
-    df: DataFrame, order_col: str = "o1", max_blocks: int = 4096, rows_per_block: int = 1 << 17
-):
-    """Cut of the order column into blocks: returns ``(lo, hi, width)``.
+def block_edges(df: DataFrame, order_col: str = "o1", max_blocks: int = 4096, rows_per_block: int = 1 << 17) -> list[float]:
+    """Inner edges that cut the order column into blocks; none when every key fits in one.
 
-    The busiest key is cut into about ``rows_per_block`` rows per block, but
-    never into more than ``max_blocks`` blocks; every other key then has at
-    most as many blocks as that key and never more blocks than rows. When the
-    busiest key fits in one block, the whole span is one block.
+    The edges are quantiles of the rows of all keys with more than
+    ``rows_per_block`` rows, so such a key has about that many rows in a block
+    at most, however unevenly its order values lie: one reading from 1970 moves
+    no edge. There are never more than ``max_blocks`` blocks.
     """
-    per_key = df.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")
-    )
-    row = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return 0, 0, 1
-    lo, hi = int(row["lo"]), int(row["hi"])
-    blocks = min(max_blocks, max(1, -(-int(row["n"]) // rows_per_block)))
-    return lo, hi, max(1, -(-(hi - lo + 1) // blocks))
+    busy = df.groupBy("key").count().where(F.col("count") > rows_per_block)
+    total = busy.agg(F.sum("count")).first()[0]
+    if total is None:
+        return []
+    blocks = min(max_blocks, -(-int(total) // rows_per_block) + 1)
+    rows = df.join(busy.select("key"), "key", "left_semi")
+    cuts = rows.select(F.col(order_col).cast("double").alias("o")).approxQuantile("o", [i / blocks for i in range(1, blocks)], 0.25 / blocks)
+    return sorted(set(cuts))
+
+
+def in_blocks(df: DataFrame, edges: list[float], order_col: str = "o1") -> DataFrame:
+    """Add ``blk``, the number of the block each row's order value falls in."""
+    if not edges:
+        return df.withColumn("blk", F.lit(0).cast("long"))
+    inf = float("inf")
+    cut = Bucketizer(splits=[-inf, *edges, inf], inputCol="_o", outputCol="_b")
+    return cut.transform(df.withColumn("_o", F.col(order_col).cast("double"))).withColumn("blk", F.col("_b").cast("long")).drop("_o", "_b")
 
 
 def debounce_scan(
@@ -396,16 +403,16 @@ def debounce_scan(
         F.col("key").cast("string"), F.col("o1").cast("long"), F.col("o2").cast("long"),
         F.col("seq").cast("long"), F.col("millis").cast("long"), F.col("x").cast("int"),
     ).where(F.col("key").isNotNull())
-    # Written once to the checkpoint folder: the width probe and the passes read it back.
+    # Written once to the checkpoint folder: the search for edges and the passes read it back.
     base = base.checkpoint(eager=True)
-    lo, hi, width = block_width(base, "o1", max_blocks, rows_per_block)
-    blocks = base.withColumn("blk", F.floor((F.col("o1") - F.lit(lo)) / F.lit(width)).cast("long"))
+    edges = block_edges(base, "o1", max_blocks, rows_per_block)
+    blocks = in_blocks(base, edges)
     blocks = blocks.repartition(nparts, "key", "blk").sortWithinPartitions("key", "blk", "o1", "o2")
     cols = [
         "key", "blk", "o1", "o2", "seq", "millis", "x", "start_code", "start_rank",
         "c_rs_seq", "c_rs_millis", "c_rs_rank", "c_prev_x", "c_run_seq", "c_run_millis", "c_run_rank",
     ]
-    if hi - lo < width:
+    if not edges:
         # One block per key: every block starts from the key's initial state.
         start = F.lit(0)
         if init is not None:

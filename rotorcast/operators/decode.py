@@ -46,6 +46,18 @@ _POSITION_ARROW = pa.struct(
 )
 
 
+def _texts(values):
+    """Text column of strings from the wire; bytes that are no UTF-8 become U+FFFD."""
+    try:
+        return pa.array(values, type=pa.string())
+    except (pa.ArrowInvalid, UnicodeEncodeError):
+        clean = [
+            (v if isinstance(v, bytes) else v.encode("utf-8", "surrogateescape")).decode("utf-8", "replace") if v is not None else None
+            for v in values
+        ]
+        return pa.array(clean, type=pa.string())
+
+
 def _payload_columns(values):
     """Decode a list of message bytes into (payload StructArray, error StringArray)."""
     from rotorcast.functions.codec import decode
@@ -86,8 +98,9 @@ def _payload_columns(values):
             j += 1
     type_codes = pa.array(m_cols[1], type=pa.int32())
     type_names = pa.array(METRIC_TYPES, type=pa.string()).take(type_codes)
-    children = [pa.array(m_cols[0], type=pa.string()), type_names] + [
-        pa.array(m_cols[k], type=_METRIC_ARROW.field(k).type) for k in range(2, 9)
+    slots = {k: _METRIC_ARROW.field(k).type for k in range(2, 9)}
+    children = [_texts(m_cols[0]), type_names] + [
+        _texts(m_cols[k]) if kind == pa.string() else pa.array(m_cols[k], type=kind) for k, kind in slots.items()
     ]
     metric_values = pa.StructArray.from_arrays(children, fields=list(_METRIC_ARROW))
     fail_mask = pa.array(failed, type=pa.bool_())
@@ -129,7 +142,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small log, or a source with one partition per topic, would otherwise
     decode on a few cores; a large input already has many splits and is left
-    as it is. Streams are always spread, as Kafka's ``minPartitions`` would.
+    as it is. Only for rows straight from a source: counting the partitions of
+    shuffled ones would run the shuffle. Streams are always spread, as Kafka's
+    ``minPartitions`` would.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -141,7 +156,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def decode_payloads(
-    df: DataFrame, value_col: str = "value", keep_value: bool = False, on_error: str = "keep"
+    df: DataFrame, value_col: str = "value", keep_value: bool = False, on_error: str = "keep", shuffled: bool = False
 ) -> DataFrame:
     """Decode ``value_col`` into ``payload`` (struct) and ``error`` (string).
 
@@ -149,9 +164,10 @@ def decode_payloads(
     returns failed rows with their error, ``"drop"`` keeps decoded rows only,
     ``"fail"`` raises on the first undecodable message. Select only the columns
     the caller needs before decoding: the Arrow pass is opaque to column pruning.
+    ``shuffled`` says that the rows come from a shuffle, which has spread them.
     """
     ship_package(df.sparkSession)
-    df = spread(df)
+    df = df if shuffled else spread(df)
     out_fields = [f for f in df.schema.fields if keep_value or f.name != value_col]
     schema = T.StructType(
         out_fields

@@ -17,8 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A forest of 10 trees of depth 12 has at most 10 * 8191 nodes; refuse much more.
-MAX_NODES = 200_000
 
 
 @dataclass
@@ -104,9 +102,6 @@ def load_stored_forest(nodes: DataFrame, validate: bool = True) -> dict[int, dic
 
 
 def _collect(nodes: DataFrame, root) -> dict:
-    n = nodes.count()
-    if n > MAX_NODES:
-        raise ValueError(f"forest has {n} nodes, more than {MAX_NODES}")
     forest: dict[int, dict[int, Node]] = {}
     for r in nodes.collect():
         forest.setdefault(int(r.tree_id), {})[int(r.node_id)] = Node(

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorcast.functions.alerts import state_problem, valid_state
-from rotorcast.operators.joins import join_small
 from rotorcast.operators.debounce import (
     REACHABLE,
     count_col,
@@ -128,7 +127,11 @@ def snapshot_codes(snapshot: DataFrame) -> DataFrame:
         F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("snapshot repeats motor "), F.col("motor_id"))))
         .when(
             F.col("last_state").isNull() | F.col("count").isNull() | F.col("scheduled").isNull()
-            | ~F.array_contains(reachable, F.col("init_code")),
+            | ~F.array_contains(reachable, F.col("init_code"))
+            # Values outside their ranges must not pass for another state's code.
+            | (scheduled_col(F.col("init_code")) != F.col("scheduled"))
+            | (last_col(F.col("init_code")) != F.col("last_state"))
+            | (count_col(F.col("init_code")) != F.col("count")),
             F.raise_error(F.concat(F.lit("snapshot state not reachable for motor "), F.col("motor_id"))),
         )
         .otherwise(F.col("init_code")),
@@ -139,7 +142,7 @@ def after_snapshot(valid: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Predictions newer than each motor's snapshot (a NULL millis counts as 0)."""
     snap = snapshot.select("motor_id", "as_of_millis")
     return (
-        join_small(valid, snap, "motor_id", "left")
+        valid.join(snap, "motor_id", "left")
         .where(F.col("as_of_millis").isNull() | (F.coalesce(F.col("millis"), F.lit(0)) > F.col("as_of_millis")))
         .drop("as_of_millis")
     )

@@ -38,9 +38,9 @@ def parse_lines(lines: DataFrame, col: str = "value", names=FEATURES, materializ
     """Parse every line; adds ``label``, the six features and ``reason`` (NULL when parsed).
 
     Staged projections (tokens, then text pieces, then numbers, then the
-    reason) keep each expression small. The parsed lines are checkpointed, so
-    the parse runs once and later filters on ``reason`` read stored columns
-    instead of re-deriving them.
+    reason) keep each expression small. With ``materialize`` the parsed lines are
+    checkpointed, so that later filters on their numbers read stored columns
+    instead of deriving them again in every condition.
     """
     df = lines.select(F.col(col).alias("line"), tokenize(F.col(col)).alias("_t"))
     t = F.col("_t")
@@ -105,6 +105,18 @@ def parse_errors(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("line", "reason")
 
 
+def refused_lines(parsed: DataFrame, names=FEATURES, labels=None) -> DataFrame:
+    """Every line that no model trains on, as it was read, with the reason.
+
+    Besides lines that do not parse, these are lines with a feature that is not
+    finite and, if ``labels`` are given, lines with another label.
+    """
+    reason = F.coalesce("reason", F.when(~finite(names), F.lit("non_finite_feature")))
+    if labels is not None:
+        reason = F.coalesce(reason, F.when(~F.col("label").isin(*labels), F.lit("unknown_label")))
+    return parsed.select("line", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def core_training_rows(rows: DataFrame, names=FEATURES) -> DataFrame:
     """Rows the core forest trains on: label 0, 1 or 2 and six finite features."""
     return rows.where(F.col("label").isin(0.0, 1.0, 2.0) & finite(names))

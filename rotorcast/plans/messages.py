@@ -17,7 +17,6 @@ from rotorcast.config import DAY_MS, FEATURES, table_path, work_dir
 from rotorcast.functions.alerts import time_to_failure
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.forest import hard_vote, load_stored_forest
-from rotorcast.operators.joins import join_small
 from rotorcast.operators.newest import newest, newest_payload_per_batch as newest_per_batch, utc_hour
 from rotorcast.schemas import MODEL_NODES, TELEMETRY
 from rotorcast.sources.messages import IDENTITY, decoded_messages, read_messages
@@ -123,7 +122,7 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("key", "_h", "_len").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2).select("key", "_h", "_len")
     )
-    m = join_small(m, cand, ["key", "_h", "_len"], "left_semi")
+    m = m.join(cand, ["key", "_h", "_len"], "left_semi")
     one = m.distinct()
     g = one.groupBy("key", "value").agg(
         F.min("offset").alias("first_seq"),
@@ -141,14 +140,16 @@ def payload_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per motor: how late payloads arrive after their own timestamp."""
     d = _decoded_late_dedupe(spark, tables_dir, with_arrival=True)
     d = d.where(F.col("error").isNull() & F.col("motor_id").isNotNull())
-    lag = F.unix_millis("arrived_at") - F.col("payload.timestamp")
-    d = d.select("partition", "seq", "motor_id", F.col("payload.timestamp").alias("ts"), lag.alias("lag_ms"))
+    # Sensors may send any 64-bit number as their time: a lag too long for one is NULL but still late.
+    arrived, ts = F.unix_millis("arrived_at"), F.col("payload.timestamp")
+    lag = F.try_subtract(arrived, ts)
+    d = d.select("partition", "seq", "motor_id", F.col("payload.timestamp").alias("ts"), lag.alias("lag_ms"), (ts < arrived - 60000).alias("late"), (ts > arrived).alias("early"))
     d = d.distinct()
     return d.groupBy("motor_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("ts").alias("timed"),
-        F.count_if(F.col("lag_ms") > 60000).alias("late"),
-        F.count_if(F.col("lag_ms") < 0).alias("early"),
+        F.count_if("late").alias("late"),
+        F.count_if("early").alias("early"),
         F.max("lag_ms").alias("max_lag_ms"),
     )
 

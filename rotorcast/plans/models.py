@@ -11,7 +11,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorcast.config import FEATURES, GATEWAY_FEATURES, MODEL_TOPIC, table_path, work_dir
+from rotorcast.config import CLASSES, FEATURES, GATEWAY_FEATURES, MODEL_TOPIC, table_path, work_dir
 from rotorcast.operators import training as TR
 from rotorcast.operators.forest import hard_vote, load_spark_forest, soft_vote_index, spark_model_nodes
 from rotorcast.schemas import TRAINING_TEXT
@@ -25,13 +25,13 @@ def read_training_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def _parsed(spark, tables_dir, names=FEATURES):
-    return TR.parse_lines(read_training_text(spark, table_path(tables_dir, "training_text")), names=names)
+def _parsed(spark, tables_dir, names=FEATURES, materialize=True):
+    return TR.parse_lines(read_training_text(spark, table_path(tables_dir, "training_text")), names=names, materialize=materialize)
 
 
 def parse_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and six features of every line that parses."""
-    return TR.parsed_rows(_parsed(spark, tables_dir))
+    return TR.parsed_rows(_parsed(spark, tables_dir, materialize=False))
 
 
 def training_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,6 @@ def fit_and_save_core(spark: SparkSession, rows: DataFrame, path: str, seed: int
 
 def score_core(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
     """Hard-vote scores of ``rows`` by the forest saved at ``model_path``."""
-    RandomForestClassificationModel.load(model_path)
     forest = load_spark_forest(spark_model_nodes(spark, model_path))
     return hard_vote(rows, forest, list(FEATURES))
 
@@ -86,7 +85,7 @@ def train_core_state_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the core forest, save it, reload it and score every trained row."""
     run = work_dir(spark, "core_model")
     parsed = _parsed(spark, tables_dir)
-    write_table(TR.parse_errors(parsed), run + "/quarantine")
+    write_table(TR.refused_lines(parsed, labels=[float(c) for c in CLASSES]), run + "/quarantine")
     rows = TR.core_training_rows(TR.parsed_rows(parsed)).checkpoint(eager=True)
     fit_and_save_core(spark, rows, run + "/model")
     scored = score_core(spark, run + "/model", rows)
@@ -119,11 +118,7 @@ def _gateway(spark, tables_dir):
     parsed = _parsed(spark, tables_dir, GATEWAY_FEATURES)
     rows = TR.parsed_rows(parsed, GATEWAY_FEATURES)
     # The forest refuses NaN and infinite features: such lines join the quarantine.
-    non_finite = rows.where(~TR.finite(GATEWAY_FEATURES)).select(
-        F.concat_ws(" ", *[F.col(c).cast("string") for c in ["label", *GATEWAY_FEATURES]]).alias("line"),
-        F.lit("non_finite_feature").alias("reason"),
-    )
-    write_table(TR.parse_errors(parsed).unionByName(non_finite), run + "/quarantine")
+    write_table(TR.refused_lines(parsed, GATEWAY_FEATURES), run + "/quarantine")
     rows = rows.where(TR.finite(GATEWAY_FEATURES)).checkpoint(eager=True)
     model, labels = TR.train_gateway_pipeline(rows)
     model.write().overwrite().save(run + "/pipeline")
@@ -186,10 +181,15 @@ def model_records(nodes: DataFrame, publish: bool = False, topic: str = MODEL_TO
     return out if publish else out.limit(0)
 
 
-def publish_gateway_model(spark: SparkSession, tables_dir: str, publish: bool = True) -> DataFrame:
-    """Publish the exported gateway forest, one record per tree, to the model sink."""
+def publish_gateway_model(spark: SparkSession, tables_dir: str, publish: bool = False) -> DataFrame:
+    """Publish the exported gateway forest, one record per tree, to the model sink; without ``publish`` no record is made."""
     run, _model, _labels, _rows, nodes = _gateway(spark, tables_dir)
     records = model_records(nodes, publish=publish)
     if not publish:
         return records
     return write_table(records, run + "/model_topic")
+
+
+def published_gateway_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the gateway forest and publish it: the records that were written."""
+    return publish_gateway_model(spark, tables_dir, publish=True)

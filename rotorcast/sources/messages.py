@@ -24,19 +24,21 @@ def read_messages(spark: SparkSession, path: str, topic: str = INGEST_TOPIC) ->
     return df.where(F.col("topic") == F.lit(topic))
 
 
-def read_messages_stream(
-    spark: SparkSession, path: str, topic: str = INGEST_TOPIC, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Read the message log as a stream (a folder or file of Parquet parts).
+def broker_messages(records: DataFrame, topic: str = INGEST_TOPIC) -> DataFrame:
+    """Message log rows of one topic, from records as a broker delivers them.
 
-    The schema is enforced on read; Kafka's ``key``/``value`` columns map to the
-    same names when the source is a broker instead of files.
+    ``records`` (batch or stream) has ``topic``, ``partition``, ``offset``, binary
+    ``key`` and ``value`` and ``timestamp``. Keys are read as UTF-8, with U+FFFD for
+    bytes that are none; case and blanks stay, and a NULL key stays NULL.
     """
-    reader = spark.readStream.schema(MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(path)
-    return df.where(F.col("topic") == F.lit(topic))
+    return records.where(F.col("topic") == F.lit(topic)).select(
+        "offset",
+        "topic",
+        "partition",
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
+        "value",
+        F.col("timestamp").alias("arrived_at"),
+    )
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -67,4 +69,4 @@ def decoded_messages(
         *(["arrived_at"] if with_arrival else []),
         "value",
     )
-    return decode_payloads(df, keep_value=keep_value)
+    return decode_payloads(df, keep_value=keep_value, shuffled=dedupe)

@@ -11,6 +11,8 @@ Stored rows are never updated.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ def create_telemetry_table(
     """Create the bucketed telemetry table ``name`` stored at ``path``.
 
     ``source`` optionally loads existing rows (for instance the stored history);
-    ``replace`` drops a previous table of that name first.
+    ``replace`` drops a previous table of that name first. Every table gets a new
+    folder below ``path``, so a dropped one's files are in nobody's way; they stay
+    until the caller deletes them.
     """
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -42,7 +46,7 @@ def create_telemetry_table(
         .write.format("parquet")
         .bucketBy(buckets, "motor_id", "metric")
         .sortBy("motor_id", "metric", "millis")
-        .option("path", path)
+        .option("path", f"{path.rstrip('/')}/{uuid.uuid4().hex}")
         .mode("errorifexists")
         .saveAsTable(name)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rotorcast.config import FEATURES, ship_package, table_path, work_dir
+from rotorcast.config import BATCH_MS, FEATURES, ship_package, table_path, work_dir
 from rotorcast.functions.alerts import (
     maintenance_events,
     outbox_rows,
@@ -31,7 +31,7 @@ from rotorcast.operators.newest import utc_day
 from rotorcast.plans.maintenance import counts_by_day
 from rotorcast.schemas import MESSAGES, MODEL_NODES, STATE_PREDICTIONS
 from rotorcast.sources.sinks import insert_new
-from rotorcast.streaming.common import exists, read_stream, run_to_end
+from rotorcast.streaming.common import exists, read_stream, run_to_end, started_for
 
 ALERT_SCHEMA = "motor_id string, seq bigint, millis bigint, state int"
 STATE_SCHEMA = "code int, last_seq bigint, alerts bigint, last_alert_seq bigint"
@@ -131,7 +131,8 @@ def run_prediction_stream(spark: SparkSession, tables_dir: str, max_files_per_tr
     bad = preds.withColumn("problem", state_problem(F.col("state"))).where(F.col("problem").isNotNull())
 
     def write_bad(batch, epoch_id):
-        insert_new(batch.select("seq", "motor_id", "millis", "state", "problem"), run.quarantine, ["seq"], range_col="seq")
+        bad_rows = batch.select("seq", "motor_id", "millis", "state", "problem").checkpoint(eager=True)
+        insert_new(bad_rows, run.quarantine, ["seq"], range_col="seq")
 
     q1 = (
         bad.writeStream.foreachBatch(write_bad).option("checkpointLocation", run.quarantine_checkpoint)
@@ -196,13 +197,20 @@ WINDOW_STATE = (
 WINDOW_OUT = "motor_id string, seq bigint, millis bigint, state int, w bigint"
 
 
-def _window_state(key, pdfs, state):
+def _window_state(key, pdfs, state, close_after_ms=None):
     """Newest scored payload per arrival window, then one debounce step per closed window.
 
     A window stays open while rows of it may still come; it closes when a row
-    of a later window arrives for the motor, and open windows are drained
-    when the stream is stopped for good (:func:`drain_open_windows`).
+    of a later window arrives for the motor or, in a live stream, when the motor
+    has sent nothing for ``close_after_ms``. Windows still open when the stream is
+    stopped for good are drained (:func:`drain_open_windows`).
     """
+    if state.hasTimedOut:
+        code, _open, pw, _t, pseq, pmil, pst, _last = state.get
+        state.update((int(NEXT[code * 3 + pst]), False, None, None, None, None, None, pw))
+        if FIRE[code * 3 + pst]:
+            yield _window_alerts([(key[0], pseq, pmil, pst, pw)])
+        return
     pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["w", "t", "seq"])
     if state.exists:
         code, has_p, pw, pt, pseq, pmil, pst, last_w = state.get
@@ -226,9 +234,14 @@ def _window_state(key, pdfs, state):
             last_w = pw
         has_p, pw, pt, pseq, pmil, pst = True, w, t, seq, millis, x
     state.update((int(code), bool(has_p), pw, pt, pseq, pmil, pst, last_w))
-    if not out:
-        return
-    yield pd.DataFrame(out, columns=["motor_id", "seq", "millis", "state", "w"]).astype(
+    if has_p and close_after_ms is not None:
+        state.setTimeoutDuration(close_after_ms)
+    if out:
+        yield _window_alerts(out)
+
+
+def _window_alerts(rows):
+    return pd.DataFrame(rows, columns=["motor_id", "seq", "millis", "state", "w"]).astype(
         {"seq": "Int64", "millis": "Int64", "state": "Int32", "w": "Int64"}
     )
 
@@ -246,10 +259,16 @@ def scored_messages(messages: DataFrame, forest: dict, batch_ms: int = 3000) ->
     return scored.select("motor_id", "seq", "millis", "w", F.coalesce(F.col("millis"), F.lit(0)).alias("t"), "state")
 
 
-def window_alert_stream(scored: DataFrame) -> DataFrame:
+def window_alert_stream(scored: DataFrame, close_after_ms: int | None = None) -> DataFrame:
+    """Alerts from scored messages; ``close_after_ms`` closes the windows of motors that fall silent."""
     ship_package(scored.sparkSession)
+
+    def step(key, pdfs, state):
+        return _window_state(key, pdfs, state, close_after_ms)
+
+    # Live and catch-up runs keep the same kind of state, so one can go on from the other's checkpoint.
     return scored.groupBy("motor_id").applyInPandasWithState(
-        _window_state, WINDOW_OUT, WINDOW_STATE, "append", GroupStateTimeout.NoTimeout
+        step, WINDOW_OUT, WINDOW_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
 
 
@@ -267,20 +286,29 @@ def drain_open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def alert_outbox_writer(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        events = maintenance_events(batch)
+        events = maintenance_events(batch.checkpoint(eager=True))
         insert_new(outbox_rows(events), path, ["motor_id", "seq"], range_col="seq")
 
     return write
 
 
 def start_alert_branch(spark: SparkSession, messages: DataFrame, forest: dict, root: str, trigger: dict | None = None):
-    """Start the alert branch: score, newest per window, debounce, outbox (3-second batches by default)."""
+    """Start the alert branch: score, newest per window, debounce, outbox.
+
+    A run that catches up and stops (``availableNow``, the default) leaves each
+    motor's last window open for the next run. A live one closes it after twice
+    the window's length without a message, so an alert never waits for a motor
+    that has stopped sending.
+    """
     trigger = trigger or {"availableNow": True}
+    live = "processingTime" in trigger
     scored = scored_messages(messages, forest)
-    return (
-        window_alert_stream(scored).writeStream.outputMode("append").foreachBatch(alert_outbox_writer(root + "/outbox"))
-        .option("checkpointLocation", root + "/checkpoint").trigger(**trigger).start()
-    )
+    alerts = window_alert_stream(scored, 2 * BATCH_MS if live else None)
+    with started_for(spark, trigger):
+        return (
+            alerts.writeStream.outputMode("append").foreachBatch(alert_outbox_writer(root + "/outbox"))
+            .option("checkpointLocation", root + "/checkpoint").trigger(**trigger).start()
+        )
 
 
 def run_pipeline(spark: SparkSession, messages: DataFrame, forest: dict, ingest_run, root: str, trigger: dict | None = None):

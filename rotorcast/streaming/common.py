@@ -8,6 +8,9 @@ micro-batch or a restart from the checkpoint repeats nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -34,6 +37,22 @@ def read_stream(
     return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
 
 
+@contextmanager
+def started_for(spark: SparkSession, trigger: dict) -> Iterator[None]:
+    """Start a query with state timers inside this block, whatever its trigger.
+
+    Timers make Spark plan batches without data for ever, so an ``availableNow``
+    query would never end; such a query is started without those batches.
+    """
+    name = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "false" if "availableNow" in trigger else before)
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Block until an ``availableNow`` query has processed everything, re-raising failures."""
     query.awaitTermination()

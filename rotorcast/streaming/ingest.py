@@ -202,7 +202,7 @@ def profile_batch_writer(root: str):
         spark = batch.sparkSession
         msgs = batch.distinct().select(
             "partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value"
-        )
+        ).checkpoint(eager=True)
         rng = msgs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
         lo, hi = (rng["lo"], rng["hi"]) if rng is not None and rng["lo"] is not None else (0, -1)
         seen = _read_or_empty(spark, root + "/seen", _SEEN).where(F.col("seq").between(lo, hi))
@@ -255,17 +255,16 @@ def stream_metric_name_profile(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- newest payload per window
 
-def newest_window_stream(messages: DataFrame, batch_ms: int = 3000, delay: str = "10 minutes") -> DataFrame:
+def newest_window_stream(messages: DataFrame, batch_ms: int = 3000) -> DataFrame:
     """Streaming newest payload per motor and arrival window (state kept in the checkpoint).
 
-    Windows are closed by a watermark on arrival time; the log is read in
-    offset order and arrival time never decreases along it, so the delay
-    only bounds the state, it drops no rows.
+    There is no watermark: one source partition may lag any time behind another,
+    and none of its messages may be lost. Every window stays in the checkpointed
+    state, a few numbers for each motor and window.
     """
     msgs = messages.select("partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value", "arrived_at")
     d = decode_payloads(msgs).where(F.col("error").isNull() & F.col("motor_id").isNotNull())
     d = d.select("motor_id", "seq", F.col("payload.timestamp").alias("millis"), "arrived_at")
-    d = d.withWatermark("arrived_at", delay)
     win = F.window("arrived_at", f"{batch_ms // 1000} seconds" if batch_ms % 1000 == 0 else f"{batch_ms} milliseconds")
     t = F.coalesce(F.col("millis"), F.lit(0))
     g = d.groupBy("motor_id", win.alias("w")).agg(
@@ -286,7 +285,7 @@ def stream_newest_payload_per_batch(spark: SparkSession, tables_dir: str) -> Dat
     out = newest_window_stream(msgs)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        rows = batch.withColumn("epoch", F.lit(epoch_id).cast("long")).checkpoint(eager=True)
         insert_new(rows, root + "/updates", ["epoch", "motor_id", "batch_start_ms"], range_col="epoch")
 
     q = (

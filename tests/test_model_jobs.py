@@ -32,7 +32,7 @@ def test_gateway_export_and_publish(spark, tables):
             assert r.feature is not None and r.threshold is not None and r.leaf_label is None
         else:
             assert r.left_child is None and r.right_child is None and r.leaf_label is not None
-    recs = models.publish_gateway_model(spark, tables)
+    recs = models.published_gateway_records(spark, tables)
     assert recs.count() == 10
     assert recs.where(F.col("key").isNotNull() | (F.col("topic") != "model")).count() == 0
     schema = T.ArrayType(nodes.schema)
