@@ -22,8 +22,8 @@ from rotorcast.llm.common import map_arrow, stored
 SAMPLE = 6_000
 #: Neighbours of each vector in the sample's graph.
 DEGREE = 12
-#: Vectors a part should hold, and the most parts a sample can tell apart.
-PART_ROWS, MAX_PARTS = 1_500, 200
+#: Sample vectors a part needs to be told apart from the others.
+PART_ROWS = 200
 #: Vectors compared at once: candidates and queries of one task.
 BLOCK = 8_192
 
@@ -137,8 +137,8 @@ def search(vectors: DataFrame, every: int, k: int = 20, share: float = 0.95, id_
     NULL or non-finite component take no part. Vectors with another number
     of components than most take no part either.
 
-    Parts are learned from at most ``SAMPLE`` vectors, but every vector is
-    stored in a part. Copies of a vector are compared once: of equal vectors only
+    Parts are learned from at most ``SAMPLE`` vectors, which also sets their
+    number, but every vector is stored in a part. Copies of a vector are compared once: of equal vectors only
     the ``k + 1`` smallest ids can be among anyone's nearest, so a vector held by
     a third of all rows costs no more than another. Parts larger than a block,
     and their queries, are spread over several tasks.
@@ -154,7 +154,7 @@ def search(vectors: DataFrame, every: int, k: int = 20, share: float = 0.95, id_
     dim = int(dims[0]) if len(dims) else 0
     alike = [v for v in sample if len(v) == dim]
     x = np.array(alike, float).reshape(len(alike), dim)
-    parts = int(np.clip(distinct.count() // PART_ROWS, 1, min(MAX_PARTS, max(len(x) // 30, 1))))
+    parts = max(len(x) // PART_ROWS, 1)
     rng = np.random.default_rng(0)
     router = (np.zeros((dim, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1))
     if parts > 1:
@@ -172,7 +172,7 @@ def search(vectors: DataFrame, every: int, k: int = 20, share: float = 0.95, id_
     candidates = placed.select("own", "v", F.col("parts")[0].alias("part"))
     queries = placed.where("asked").select("own", "v", F.explode("parts").alias("part"))
 
-    # Blocks of each part; there are at most MAX_PARTS parts.
+    # Blocks of each part; there are at most SAMPLE / PART_ROWS parts.
     def blocks(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
