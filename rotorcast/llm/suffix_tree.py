@@ -1,10 +1,13 @@
 """Text probabilities from a probabilistic suffix tree.
 
-The tree holds contexts of one to ``DEPTH`` bytes. A context is kept if it is
-frequent and the bytes after it are distributed otherwise than after the next
-shorter one. Each byte of a text is predicted from its longest kept context,
+The tree holds contexts of one to ``DEPTH`` bytes. A context is kept if it occurs
+more than once and the bytes after it are distributed otherwise than after the
+next shorter one. Each byte of a text is predicted from its longest kept context,
 with probabilities smoothed towards those of the shorter ones.
 
+The tree grows with the text it learns from. Its most frequent contexts are held
+in memory; the others stay in a table and are looked up by a join.
+
 Texts are read as words (runs without ASCII white space, A-Z in lower case) with
 one space between them and one end mark, so their white space does not matter.
 A unigram model over the same words serves for comparison.
@@ -26,12 +29,18 @@ from rotorcast.llm.common import map_arrow, stored, text_slices
 
 #: Bytes of the longest context.
 DEPTH = 6
-#: A context needs this share of all positions: at most DEPTH / MIN_SHARE contexts exist, however much text there is.
-MIN_SHARE = 5e-6
+#: Uses a context needs, however much text there is.
+MIN_USES = 2
+#: Evidence a context needs against the next shorter one, in nats, and the weight of that one's probabilities, in uses.
+DIVERGENCE, PRIOR = 10.0, 8.0
+#: Contexts held in memory, at most; the others are looked up by a join.
+HELD = 150_000
 #: Words with at least this share of all tokens are looked up in memory (at most 1 / WORD_SHARE); the others by a join.
 WORD_SHARE = 4e-6
 #: The end of a text, as a byte and as a token.
 END = b"\n"
+#: What stands for the word where a context or a document is looked up, and for the context where a word is.
+NO_WORD, NO_CONTEXT = b" ", -1
 #: Bytes scored at once.
 CHUNK = 1 << 19
 
@@ -82,13 +91,56 @@ def count(docs: DataFrame) -> DataFrame:
     return map_arrow(docs.select("doc_id", "text"), work, "word binary, run long, n long").groupBy("word", "run").agg(F.sum("n").alias("n"))
 
 
+def suffix(context: Column, length: Column) -> Column:
+    """The last ``length`` bytes of a context."""
+    return context.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), (length * 8).cast("int")) - 1)
+
+
+def grow(contexts: DataFrame) -> DataFrame:
+    """The kept ones of ``contexts`` (``length``, ``context``, ``total``, ``next``, ``n``), the empty one included.
+
+    Kept are contexts whose next bytes carry at least ``DIVERGENCE`` nats of
+    evidence against the next shorter context, and all that those end with.
+    ``steps`` has the change of log10 probability against the next shorter
+    context: first for bytes never met after this one, then for each of ``next``.
+    ``above`` is the ``total`` of the next shorter context.
+    """
+    level = contexts.where("length = 0").select(
+        "*", F.transform("n", lambda c: (c + 1) / (F.col("total") + 257)).alias("p"), F.lit(0.0).alias("evidence"), F.lit(None).cast("array<double>").alias("steps"), F.col("total").alias("above")
+    )
+    levels = level
+    for length in range(1, DEPTH + 1):
+        shorter = level.select(F.col("context").alias("_end"), F.col("next").alias("_next"), F.col("p").alias("_p"), F.col("total").alias("above"))
+        joined = contexts.where(F.col("length") == length).join(shorter, suffix(F.col("context"), F.lit(length - 1)) == F.col("_end"))
+        # Whatever follows a context also follows the shorter one.
+        before = joined.withColumn("q", F.transform("next", lambda s: F.get("_p", F.array_position("_next", s).cast("int") - 1)))
+        smooth = before.withColumn("p", F.zip_with("n", "q", lambda c, q: (c + PRIOR * q) / (F.col("total") + PRIOR)))
+        gains = F.zip_with("n", "q", lambda c, q: c * F.log(c / F.col("total") / q))
+        unmet = F.array(F.log10(PRIOR / (F.col("total") + PRIOR)))
+        level = stored(
+            smooth.select(
+                *contexts.columns,
+                "p",
+                F.aggregate(gains, F.lit(0.0), lambda x, y: x + y).alias("evidence"),
+                F.concat(unmet, F.zip_with("p", "q", lambda p, q: F.log10(p / q))).alias("steps"),
+                "above",
+            ),
+            "suffix-tree",
+        )
+        levels = levels.unionByName(level)
+    ends = levels.where(F.col("evidence") >= DIVERGENCE).select("context", F.explode(F.sequence(F.lit(1), "length")).alias("length"))
+    kept = ends.select("length", suffix(F.col("context"), F.col("length")).alias("context")).distinct()
+    empty = level.sparkSession.range(1).select(F.lit(0).alias("length"), F.col("id").alias("context"))
+    return levels.drop("p", "evidence").join(kept.union(empty), ["length", "context"], "left_semi")
+
+
 @dataclass
 class Tree:
-    """Contexts as nodes; node 0 is the empty context.
+    """The most frequent contexts as nodes; node 0 is the empty context.
 
     ``symbol`` numbers the bytes met in training from 1. ``longer[node, s]`` is
-    the context with ``s`` before it, or 0; ``logp[node, s]`` the log10
-    probability of ``s`` after it.
+    the context with ``s`` before it, 0 if it was not kept, or -1 if it has to be
+    looked up; ``logp[node, s]`` the log10 probability of ``s`` after it.
     """
 
     symbol: np.ndarray
@@ -96,73 +148,90 @@ class Tree:
     logp: np.ndarray
 
     @classmethod
-    def build(cls, contexts: list[tuple[int, int, int, list[int], list[int]]], divergence: float = 10.0, prior: float = 8.0) -> Tree:
-        """From (length, context, total, next bytes, their counts) of all frequent contexts, the empty one included.
+    def build(cls, contexts: list[tuple[int, int, int, list[int], list[int]]], beyond: np.ndarray) -> Tree:
+        """From (length, context, total, next bytes, their counts) of contexts and all that they end with.
 
-        Kept are contexts whose next bytes carry at least ``divergence`` nats of
-        evidence against the next shorter context, and all that those end with.
+        ``beyond`` has the length and bytes of each context that is not among them
+        but one byte longer than one of them.
         """
         contexts = sorted(contexts, key=lambda c: (c[0], c[1]))
         known = sorted({b for c in contexts[:1] for b in c[3]})
         symbol = np.zeros(256, np.int64)
         symbol[known] = np.arange(1, len(known) + 1)
         total = contexts[0][2] if contexts else 0
-        p = np.full((len(contexts) or 1, len(known) + 1), 1 / (total + 257))
-        keep, parent, number = np.zeros(len(p), bool), np.zeros(len(p), np.int64), {}
-        keep[0] = True
-        for i, (length, context, n, after, counts) in enumerate(contexts):
-            number[length, context] = i
+        p = np.full((len(contexts) or 1, len(known) + 1), 1 / (total + 257), np.float32)
+        longer = np.zeros(p.shape, np.int32)
+        own = np.array([c[:2] for c in contexts], np.int64).reshape(-1, 2)
+        places = own[:, 0] << 48 | own[:, 1]
+
+        def shorter(length: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Node of the next shorter context, and the symbol that it lacks."""
+            up = np.searchsorted(places, length - 1 << 48 | context & (1 << 8 * (length - 1)) - 1)
+            return up, symbol[context >> 8 * (length - 1)]
+
+        parent, first = shorter(*own[1:].T)
+        longer[parent, first] = np.arange(1, len(parent) + 1)
+        longer[shorter(*beyond.T)] = -1
+        for i, (length, _, n, after, counts) in enumerate(contexts):
             s, c = symbol[after], np.array(counts, float)
             if not length:
                 p[0, s] = (c + 1) / (total + 257)
                 continue
-            parent[i] = up = number[length - 1, context & ((1 << 8 * (length - 1)) - 1)]
-            keep[i] = (c * np.log(c / n / p[up, s])).sum() >= divergence
-            p[i] = prior * p[up] / (n + prior)
-            p[i, s] += c / (n + prior)
-        for i in range(len(p) - 1, 0, -1):
-            keep[parent[i]] |= keep[i]
-        place = np.cumsum(keep) - 1
-        longer = np.zeros((keep.sum(), len(known) + 1), np.int32)
-        for i in np.flatnonzero(keep)[1:]:
-            length, context = contexts[i][:2]
-            longer[place[parent[i]], symbol[context >> 8 * (length - 1)]] = place[i]
-        return cls(symbol, longer, np.log10(p[keep]).astype(np.float32))
+            p[i] = PRIOR * p[parent[i - 1]] / (n + PRIOR)
+            p[i, s] += c / (n + PRIOR)
+        return cls(symbol, longer, np.log10(p, out=p))
 
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 probability of each text, its end included."""
+        """Log10 probability of each text, its end included, by the contexts in memory."""
+        return self.walk(texts)[0]
+
+    def walk(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``score``, and what has to be looked up to complete it.
+
+        That is one entry for each byte and each longer context that it may have: the
+        text's number, and the context's length (highest byte), the context and the byte.
+        """
         if not texts:
-            return np.zeros(0)
+            return np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int64)
         data, starts = stream(texts)
-        symbols, width = self.symbol[data], self.longer.shape[1]
+        symbols, width, own = self.symbol[data], self.longer.shape[1], own_bytes(data, starts)
         longer, logp, out = self.longer.ravel(), self.logp.ravel(), np.zeros(len(data))
+        places, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for begin in range(DEPTH, len(data), CHUNK):
             end = min(begin + CHUNK, len(data))
-            node, going = np.zeros(end - begin, np.int64), np.ones(end - begin, bool)
+            node, going = np.zeros(end - begin, np.int64), own[begin:end].copy()
             for back in range(1, DEPTH + 1):
                 step = longer[node * width + symbols[begin - back : end - back]]
+                at = np.flatnonzero(going & (step < 0)) + begin
+                if len(at):
+                    run = sum(data[at - b].astype(np.int64) << 8 * b for b in range(back))
+                    for length in range(back, DEPTH + 1):
+                        run = run | data[at - length].astype(np.int64) << 8 * length
+                        places.append(at)
+                        runs.append(run | length << 56)
                 going &= step > 0
                 node = np.where(going, step, node)
             out[begin:end] = logp[node * width + symbols[begin:end]]
-        out *= own_bytes(data, starts)
-        return np.add.reduceat(out, starts)
+        out *= own
+        text = np.searchsorted(starts, np.concatenate(places), "right") - 1
+        return np.add.reduceat(out, starts), text.astype(np.int32), np.concatenate(runs)
 
 
 @dataclass
 class Model:
     tree: Tree
-    words: DataFrame  # word, n
+    rest: DataFrame  # word, context, n, next, steps: all words, and the contexts that the tree lacks
     common: dict[bytes, int]  # the most frequent words with their counts
     tokens: int
     distinct: int
 
 
-def fit(docs: DataFrame, learn: Column) -> Model:
+def fit(docs: DataFrame, learn: Column, held: int = HELD) -> Model:
     """Count the documents for which ``learn`` holds and grow the tree.
 
-    The counts cover all of their text and are written to the shared folder. Only
-    frequent contexts and words reach the driver, whose number is bounded by
-    their least share.
+    The counts cover all of their text and are written to the shared folder, and so
+    are the kept contexts. Only frequent words and at most ``held`` contexts (with
+    marks where longer ones exist) reach the driver.
     """
     counts = stored(count(docs.where(F.coalesce(learn, F.lit(False)))), "suffix-tree")
     words = counts.where("word IS NOT NULL").select("word", "n")
@@ -170,17 +239,28 @@ def fit(docs: DataFrame, learn: Column) -> Model:
     common = {bytes(r["word"]): r["n"] for r in words.where(F.col("n") >= max(WORD_SHARE * tokens, 1)).collect()}
 
     runs = counts.where("run IS NOT NULL")
-    positions = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    context = F.shiftrightunsigned("run", 8).bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1"))
     after = (
         runs.select("run", "n", F.explode(F.array(*map(F.lit, range(DEPTH + 1)))).alias("length"))
-        .groupBy("length", context.alias("context"), F.col("run").bitwiseAND(F.lit(255)).cast("int").alias("next"))
+        .groupBy("length", suffix(F.shiftrightunsigned("run", 8), F.col("length")).alias("context"), F.col("run").bitwiseAND(F.lit(255)).cast("int").alias("next"))
         .agg(F.sum("n").alias("n"))
     )
     # At most 256 next bytes each.
-    frequent = after.groupBy("length", "context").agg(F.sum("n").alias("total"), F.collect_list("next").alias("next"), F.collect_list("n").alias("n"))
-    rows = frequent.where(F.col("total") >= max(MIN_SHARE * positions, 2)).toPandas()
-    return Model(Tree.build(list(rows.itertuples(index=False, name=None))), words, common, tokens, distinct)
+    contexts = after.groupBy("length", "context").agg(F.sum("n").alias("total"), F.collect_list("next").alias("next"), F.collect_list("n").alias("n"))
+    kept = stored(grow(stored(contexts.where((F.col("total") >= MIN_USES) | (F.col("length") == 0)), "suffix-tree")), "suffix-tree")
+
+    # Contexts are held down to a number of uses, so all that a held one ends with is held too.
+    sizes = kept.groupBy(F.floor(F.log2("total") * 16).alias("size")).agg(F.count("*").alias("contexts"), F.min("total").alias("least")).orderBy(F.desc("size")).collect()
+    least = min((r["least"] for r, sum_ in zip(sizes, np.cumsum([r["contexts"] for r in sizes])) if sum_ <= held), default=1 << 62)
+    in_tree = (F.col("total") >= least) | (F.col("length") == 0)
+    rows = kept.where(in_tree).select("length", "context", "total", "next", "n").toPandas()
+    rare = kept.where(~in_tree)
+    beyond = rare.where((F.col("above") >= least) | (F.col("length") == 1)).select(F.col("length").cast("long"), "context").toPandas()
+    tree = Tree.build(list(rows.itertuples(index=False, name=None)), beyond.to_numpy(np.int64).reshape(-1, 2))
+    place = F.shiftleft(F.col("length").cast("long"), 48).bitwiseOR(F.col("context"))
+    rest = words.select("word", F.lit(NO_CONTEXT).cast("long").alias("context"), "n").unionByName(
+        rare.select(F.lit(NO_WORD).alias("word"), place.alias("context"), "next", "steps"), allowMissingColumns=True
+    )
+    return Model(tree, rest, common, tokens, distinct)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -195,42 +275,57 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.tree, model.common))
     size = model.tokens + model.distinct + 1
+    schema = "row long, texts array<int>, word binary, context long, byte int, doc_id long, n_tokens long, n_known long, base_score double, score double"
+    names = [part.split()[0] for part in schema.split(", ")]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, common = shared.value
         logs = {w: np.log10((n + 1) / size) for w, n in common.items()}
         row = TaskContext.get().partitionId() << 36
+
+        def rows(n: int, texts: pa.Array, word: pa.Array, context: pa.Array, byte: pa.Array | None = None, values: list[pa.Array] | None = None) -> pa.RecordBatch:
+            values = values or [pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+            return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(row, pa.int64()), n), texts, word, context, byte or pa.nulls(n, pa.int32()), *values], names)
+
         for batch in batches:
             for part, texts in text_slices(batch):
                 split = [words_of(t) for t in texts]
-                known, base, rare = [], [], []
-                for words in split:
+                known, base, rare = [], [], {}
+                for i, words in enumerate(split):
                     found = list(map(logs.get, [*words, END]))
                     rest = [w for w, x in zip([*words, END], found) if x is None]
                     known.append(len(found) - len(rest))
                     base.append(float(sum(x for x in found if x is not None)))
-                    # A key of its own, which no word equals, carries the document through the join.
-                    rare.append([b" %d" % (row + len(rare)), *rest])
-                cols = [pa.array(range(row, row + len(split)), pa.int64()), part.column("doc_id"), pa.array([len(w) + 1 for w in split], pa.int64())]
-                cols += [pa.array(known, pa.int64()), pa.array(base), pa.array(tree.score(split)), pa.array(rare, pa.list_(pa.binary()))]
-                yield pa.RecordBatch.from_arrays(cols, ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-                row += len(split)
-
-    values = ("doc_id", "n_tokens", "n_known", "base_score", "score")
-    read = map_arrow(
-        docs.select(F.col("doc_id").cast("long"), "text"),
-        work,
-        "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<binary>",
+                    for w in rest:
+                        rare.setdefault(w, []).append(i)
+                scores, owners, runs = tree.walk(split)
+                n, numbers = len(split), np.arange(len(split), dtype=np.int32)
+                values = [part.column("doc_id"), pa.array([len(w) + 1 for w in split], pa.int64()), pa.array(known, pa.int64()), pa.array(base), pa.array(scores)]
+                # A key of its own carries each document through the join.
+                yield rows(n, pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32), numbers), pa.repeat(pa.scalar(NO_WORD), n), pa.array(-2 - row - numbers.astype(np.int64)), values=values)
+                yield rows(len(rare), pa.array(rare.values(), pa.list_(pa.int32())), pa.array(list(rare), pa.binary()), pa.repeat(pa.scalar(NO_CONTEXT, pa.int64()), len(rare)))
+                order = np.argsort(runs)
+                runs, first = np.unique(runs[order], return_index=True)
+                lists = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), owners[order])
+                yield rows(len(runs), lists, pa.repeat(pa.scalar(NO_WORD), len(runs)), pa.array(runs >> 8), pa.array((runs & 255).astype(np.int32)))
+                row += n
+
+    read = map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), work, schema)
+    met = read.join(model.rest, ["word", "context"], "left")
+    is_word, is_context = F.col("context") == NO_CONTEXT, F.col("byte").isNotNull()
+    # The first step is for bytes that never followed the context.
+    step = F.coalesce(F.get("steps", F.array_position("next", F.col("byte")).cast("int")), F.lit(0.0))
+    found = met.select(
+        "row", "texts", "doc_id", "n_tokens", "n_known", "n",
+        F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(size)))).otherwise(F.col("base_score")).alias("base_score"),
+        F.when(is_context, step).otherwise(F.col("score")).alias("score"),
     )
-    # The first entry of a document carries its values; the others are words to look up.
-    tokens = read.select("row", *values, F.posexplode("rare").alias("at", "word")).select("row", "word", *(F.when(F.col("at") == 0, F.col(v)).alias(v) for v in values))
-    met = tokens.join(model.words, "word", "left")
-    is_word = F.col("n_tokens").isNull()
-    return met.groupBy("row").agg(
+    each = found.withColumn("text", F.explode("texts"))
+    return each.groupBy((F.col("row") + F.col("text")).alias("row")).agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.count("n")).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        F.sum(F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(size)))).otherwise(F.col("base_score"))).alias("base_score"),
-        F.max("score").alias("score"),
+        F.sum("base_score").alias("base_score"),
+        F.sum("score").alias("score"),
     ).drop("row")

@@ -215,6 +215,27 @@ def test_next_byte_probabilities_sum_to_one_and_use_context(spark):
     assert likely > unlikely + 5
 
 
+def test_contexts_count_by_their_uses_however_much_text_there_is(spark):
+    many = spark.range(300).select("id", F.repeat(F.lit("plain words "), 3000).alias("text"))
+    few = spark.range(300, 340).select("id", F.lit("jqxz").alias("text"))
+    docs = many.union(few).withColumnRenamed("id", "doc_id")
+    tree = suffix_tree.fit(docs, F.lit(True)).tree
+    assert tree.score([[b"jqxz"]])[0] > -8
+
+
+def test_looked_up_contexts_score_like_those_in_memory(spark, odd_docs):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["the", "then", "road", "broad", "was", "long.", "é"], k=rng.randint(0, 60))) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want, *others = (
+        sorted((r.doc_id, r.n_tokens, r.score) for r in suffix_tree.score(docs.union(odd_docs.select("doc_id", "text")), suffix_tree.fit(docs.where("doc_id < 150"), F.lit(True), held)).collect())
+        for held in (10_000, 40, 0)
+    )
+    for got in others:
+        assert [r[:2] for r in got] == [r[:2] for r in want]
+        assert [r[2] for r in got] == pytest.approx([r[2] for r in want], rel=1e-4)
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert simhash.near_duplicates(docs).count() == 0
