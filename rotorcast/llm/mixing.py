@@ -18,6 +18,8 @@ from rotorcast.llm.common import stored
 
 #: Labelled documents the classifier learns from, at most (about), and hashed word features.
 SAMPLE, FEATURES = 6_000, 1 << 12
+#: Least rate while fitting, where every document is to be used; the rates are then raised until this is one use.
+LEAST_RATE = 0.5
 
 
 def words() -> Column:
@@ -56,9 +58,12 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total: float | None
     the domain's size, over nonnegative rates. That scaling bounds the curvature
     by one, so every projected-gradient step has length one; it stops when all
     domains are within ``close`` of their targets. Only one number per domain
-    leaves the cluster in a round. ``total`` is the tokens wanted in all; by default
-    the fewest for which no domain shrinks, so that rates add documents rather
-    than drop them. A domain without any tokens can't be filled and is left out.
+    leaves the cluster in a round. ``total`` is the tokens wanted in all. By default
+    no rate is below 1, so every document is used: the fit starts from the fewest
+    tokens for which no domain shrinks. As documents belong to several domains,
+    some rates still end below 1; all are then raised by the same factor, which
+    leaves the domains' shares as they are. A domain without any tokens can't be
+    filled and is left out.
     """
     n = len(targets)
 
@@ -68,15 +73,17 @@ def fit_rates(members: DataFrame, targets: dict[str, float], total: float | None
     now = [x or 0.0 for x in members.agg(*use(F.lit(1.0))).first()]
     weights = [w if have > 0 else 0.0 for w, have in zip(targets.values(), now)]
     weights = [w / (sum(weights) or 1) for w in weights]
+    least = 0.0 if total else LEAST_RATE
     total = total or max((have / w for have, w in zip(now, weights) if w), default=0.0)
     sizes, rate = list(now), F.lit(1.0)
     for _ in range(rounds):
         misses = [(have - w * total) / size if size else 0.0 for have, w, size in zip(now, weights, sizes)]
         if max(map(abs, misses), default=0.0) <= close:
             break
-        rate = F.greatest(F.lit(0.0), rate - sum(F.col("p")[d] * m for d, m in enumerate(misses)))
+        rate = F.greatest(F.lit(least), rate - sum(F.col("p")[d] * m for d, m in enumerate(misses)))
         now = [x or 0.0 for x in members.agg(*use(rate)).first()]
-    return members.withColumn("rate", rate)
+    lowest = members.agg(F.min(rate)).first()[0] if least else None
+    return members.withColumn("rate", rate / min(lowest or 1.0, 1.0))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total: float | None = None) -> DataFrame:

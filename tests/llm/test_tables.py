@@ -82,6 +82,16 @@ def test_rates_meet_the_targets(spark):
     assert mixing.mix(docs.where("false"), docs.select("doc_id", F.col("lang").alias("domain")), {"a": 1.0}).count() == 0
 
 
+def test_every_document_is_used_when_domains_overlap(spark):
+    rng = np.random.default_rng(3)
+    p = rng.dirichlet([0.3, 0.1, 0.1], 2000)
+    members = spark.createDataFrame([(i, 100, x.tolist()) for i, x in enumerate(p)], "doc_id long, tokens long, p array<double>")
+    rated = mixing.fit_rates(members, {"a": 0.4, "b": 0.3, "c": 0.3}).withColumn("uses", mixing.copies(F.col("rate"), F.col("doc_id"))).collect()
+    assert min(r.rate for r in rated) >= 1 and min(r.uses for r in rated) >= 1
+    use = sum(np.array(r.p) * r.tokens * r.rate for r in rated)
+    assert use / use.sum() == pytest.approx([0.4, 0.3, 0.3], abs=0.002)
+
+
 def test_pipeline_keeps_one_clean_copy(spark, tables_small):
     import corpus_pipeline as pipeline
 
@@ -90,4 +100,6 @@ def test_pipeline_keeps_one_clean_copy(spark, tables_small):
         kept = stage(spark, docs.withColumn("score", F.lit("mine")), tables_small)
         assert kept.columns == [*docs.columns, "score"], name
         assert kept.where("score = 'mine'").count() == kept.count() > 0.5 * docs.count()
+        if name == "mixing":
+            assert docs.join(kept, "doc_id", "left_anti").count() == 0
     assert pipeline.run(spark, tables_small).columns == ["doc_id", "ids"]
