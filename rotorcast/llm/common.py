@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rotorcast.config import ship_package, table_path, work_dir
 
 #: Text handled at once in a Python worker, in characters.
 SLICE_CHARS = 8_000_000
+#: Bytes of letters, digits and everything beyond ASCII, with A-Z in lower case; all others are blanks.
+WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,22 +32,43 @@ def map_arrow(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator
     return df.mapInArrow(work, schema)
 
 
+def letter_words(text: bytes) -> list[bytes]:
+    """Maximal runs of letters, digits and characters beyond ASCII in UTF-8 text, with A-Z in lower case."""
+    return text.translate(WORD_BYTES).split()
+
+
+def in_blocks(rows: DataFrame, size: Callable[[Row], int], most: int) -> Iterator[list[Row]]:
+    """Bring ``rows`` to the driver in lists whose sizes add up to at most ``most``, or of one row."""
+    block, total = [], 0
+    for row in rows.toLocalIterator():
+        if block and total + size(row) > most:
+            yield block
+            block, total = [], 0
+        block.append(row)
+        total += size(row)
+    if block:
+        yield block
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut a batch into slices of bounded text size; NULL texts become empty.
 
+    Binary columns give ``bytes``.
+
     A batch holds a fixed number of rows, and rows may be long; slices keep the
     Python objects alive at one time within ``SLICE_CHARS`` plus one text.
     """
     texts = batch.column(column)
+    empty = b"" if pa.types.is_binary(texts.type) else ""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     start = total = 0
     for i, size in enumerate(sizes):
         if total and total + size > SLICE_CHARS:
-            yield batch.slice(start, i - start), [t or "" for t in texts.slice(start, i - start).to_pylist()]
+            yield batch.slice(start, i - start), [t or empty for t in texts.slice(start, i - start).to_pylist()]
             start, total = i, 0
         total += size
     if start < len(sizes):
-        yield batch.slice(start), [t or "" for t in texts.slice(start).to_pylist()]
+        yield batch.slice(start), [t or empty for t in texts.slice(start).to_pylist()]
 
 
 def judge_texts(docs: DataFrame, judge: Callable[[list[str]], list[pa.Array]], schema: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

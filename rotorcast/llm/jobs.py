@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorcast.config import table_path
-from rotorcast.llm import bpe, language, mixing, neighbours, quality, simhash, suffix_tree
+from rotorcast.llm import bpe, decontamination, language, mixing, neighbours, quality, simhash, suffix_tree
 from rotorcast.llm.common import documents, fold
 
 WORD_BPE = "word_bpe_49k.json"
@@ -71,3 +71,18 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = documents(spark, tables_dir), fold(F.col("doc_id"), 7) == 2
     scored = suffix_tree.score(docs, suffix_tree.fit(docs, ~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat ten consecutive words of a benchmark item, and of which items."""
+    index = decontamination.build(documents(spark, tables_dir))
+    found = decontamination.search(index, spark.read.parquet(table_path(tables_dir, "benchmark")), width=10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long"),
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
