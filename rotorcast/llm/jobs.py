@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorcast.config import table_path
-from rotorcast.llm import bpe, decontamination, language, mixing, neighbours, quality, ranked_search, simhash, suffix_tree
+from rotorcast.llm import bpe, decontamination, language, mixing, neighbours, phrases, quality, ranked_search, simhash, suffix_tree
 from rotorcast.llm.common import documents, fold
 
 WORD_BPE = "word_bpe_49k.json"
@@ -88,6 +88,11 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine(documents(spark, tables_dir), least=10, absorbed=50, top=2000)
+
+
 def documents_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.rank(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")), k=10)
