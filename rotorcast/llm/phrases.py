@@ -107,25 +107,42 @@ def add_up(merged: DataFrame, least: int) -> DataFrame:
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = []
+        # Words are replaced by numbers at once, which take far less memory.
+        coded: list[list[pa.Array]] = [[], [], [], []]
+        times = []
         for batch in batches:
             second, third = (pc.split_pattern(batch.column(c), b" ") for c in ("second", "third"))
             row = pa.array(np.repeat(np.arange(batch.num_rows), pc.list_value_length(second)))
-            columns = [batch.column("lang").take(row), batch.column("word").take(row), second.flatten(), third.flatten(), batch.column("n").flatten()]
-            tables.append(pa.table(columns, ["lang", "word", "second", "third", "n"]))
-        if not tables:
+            columns = [*(batch.column(c).dictionary_encode().take(row) for c in ("lang", "word")), second.flatten().dictionary_encode(), third.flatten().dictionary_encode()]
+            for chunks, column in zip(coded, columns):
+                chunks.append(column)
+            times.append(batch.column("n").flatten().to_numpy().astype(np.int64))
+        if not times:
             return
-        counted, keys = pa.concat_tables(tables), ["lang", "word", "second", "third"]
-        del tables
-        for words in (3, 2, 1):
-            counted = counted.group_by(keys[: words + 1], use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys[: words + 1], "n"])
-            found = counted
-            if words > 1:
-                whole = pc.and_(pc.greater_equal(counted["n"], least), pc.greater(pc.binary_length(counted[keys[words]]), 0))
-                found = counted.filter(whole)
-            phrase = pc.binary_join_element_wise(*(found[k] for k in keys[1 : words + 1]), b" ")
-            result = pa.table([found["lang"], phrase, pa.repeat(pa.scalar(words, pa.int32()), len(found)), pc.cast(found["n"], pa.int64())], ["lang", "phrase", "words", "n"])
-            yield from result.combine_chunks().to_batches(1 << 16)
+        names, numbers = [], []
+        while coded:
+            whole = pa.chunked_array(coded.pop(0)).unify_dictionaries()
+            names.append(whole.chunk(0).dictionary)
+            numbers.append(np.concatenate([c.indices.to_numpy() for c in whole.chunks]))
+        n = np.concatenate(times)
+        # Each distinct prefix gets a number, which begins the next longer one.
+        prefix, levels = numbers[0].astype(np.int64), []
+        for words in (1, 2, 3):
+            distinct, prefix = np.unique(prefix * len(names[words]) + numbers[words], return_inverse=True)
+            total = np.zeros(len(distinct), np.int64)
+            np.add.at(total, prefix, n)
+            levels.append((distinct, total))
+            ended = pc.equal(pc.binary_length(names[words]), 0).to_numpy(zero_copy_only=False)
+            at = np.flatnonzero((total >= (least if words > 1 else 1)) & ~ended[distinct % len(names[words])])
+            for start in range(0, len(at), 1 << 16):
+                rows, parts = at[start : start + (1 << 16)], []
+                count_of = total[rows]
+                for level in reversed(range(words)):
+                    rows, word = np.divmod(levels[level][0][rows], len(names[level + 1]))
+                    parts.insert(0, names[level + 1].take(pa.array(word)))
+                phrase = pc.binary_join_element_wise(*parts, b" ")
+                columns = [names[0].take(pa.array(rows)), phrase, pa.repeat(pa.scalar(words, pa.int32()), len(rows)), pa.array(count_of)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
 
     return map_arrow(merged, work, "lang string, phrase binary, words int, n long").withColumn("phrase", F.col("phrase").cast("string"))
 
