@@ -5,8 +5,10 @@ more than once and the bytes after it are distributed otherwise than after the
 next shorter one. Each byte of a text is predicted from its longest kept context,
 with probabilities smoothed towards those of the shorter ones.
 
-The tree grows with the text it learns from. Its most frequent contexts are held
-in memory; the others stay in a table and are looked up by a join.
+The tree grows with the text it learns from. Contexts with the same last bytes are
+counted in one task, which grows that part of the tree. The most frequent contexts
+are held in memory; the others stay in a table, and bytes that may need them go to
+the task that has their part.
 
 Texts are read as words (runs without ASCII white space, A-Z in lower case) with
 one space between them and one end mark, so their white space does not matter.
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +35,16 @@ DEPTH = 6
 MIN_USES = 2
 #: Evidence a context needs against the next shorter one, in nats, and the weight of that one's probabilities, in uses.
 DIVERGENCE, PRIOR = 10.0, 8.0
-#: Contexts held in memory, at most; the others are looked up by a join.
+#: Contexts of at most SHORT bytes are few, and all are kept and held in memory.
+SHORT = 2
+#: Longer contexts held in memory, at most.
 HELD = 150_000
+#: Text that one part of the tree is grown from, in bytes, and counts gathered in a task before they are sent.
+PART_BYTES, GATHERED = 1 << 25, 1 << 22
 #: Words with at least this share of all tokens are looked up in memory (at most 1 / WORD_SHARE); the others by a join.
 WORD_SHARE = 4e-6
 #: The end of a text, as a byte and as a token.
 END = b"\n"
-#: What stands for the word where a context or a document is looked up, and for the context where a word is.
-NO_WORD, NO_CONTEXT = b" ", -1
 #: Bytes scored at once.
 CHUNK = 1 << 19
 
@@ -63,75 +67,156 @@ def own_bytes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return own
 
 
-def count(docs: DataFrame) -> DataFrame:
-    """How often every word and every run of ``DEPTH`` + 1 bytes occurs: ``word``, ``run``, ``n``.
+def low(values: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The last ``n_bytes`` bytes of each value."""
+    return values & (1 << 8 * n_bytes) - 1
 
-    One of ``word`` and ``run`` is NULL. Tasks count what they read before the
-    shuffle, so frequent words and runs arrive once per task.
+
+def total(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the sum of ``n`` of each."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    begins = np.flatnonzero(np.diff(codes, prepend=-1))
+    return codes[begins], np.add.reduceat(n[order], begins) if len(begins) else n[:0]
+
+
+def part_of(contexts: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the tree that holds a context; those that end alike share one."""
+    return low(contexts, SHORT + 1) * 0x9E3779B1 % (1 << 32) % parts
+
+
+def by_part(parts: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The distinct ``parts``, and for each column a list of values for each of them."""
+    order = np.argsort(parts, kind="stable")
+    distinct, begins = np.unique(parts[order], return_index=True)
+    offsets = pa.array(np.append(begins, len(parts)).astype(np.int32))
+    return distinct, [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns]
+
+
+def count(docs: DataFrame, parts: int) -> DataFrame:
+    """How often words, and runs of a context and the next byte, occur in the texts of each task.
+
+    Rows have a ``word`` and ``times``, or lists of ``runs`` and their ``n``. A run
+    holds ``DEPTH`` + 1 bytes and belongs to a ``part`` of the tree; those of part -1
+    hold ``SHORT`` + 1.
     """
+    names = ["word", "times", "part", "runs", "n"]
+    types = [pa.binary(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+
+    def rows(**columns: pa.Array) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(name, pa.nulls(size, t)) for name, t in zip(names, types)], names)
+
+    def send(words: Counter, runs: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield rows(word=pa.array(list(words), pa.binary()), times=pa.array(words.values(), pa.int64()))
+        short, times = total(low(runs, SHORT + 1), n)
+        for part, codes, uses in ((np.full(len(short), -1), short, times), (part_of(runs >> 8, parts), runs, n)):
+            distinct, lists = by_part(part, codes, uses)
+            yield rows(part=pa.array(distinct.astype(np.int32)), runs=lists[0], n=lists[1])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, runs, n = Counter(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for _, texts in text_slices(batch):
                 split = [words_of(t) for t in texts]
-                data, starts = stream(split)
-                runs = np.zeros(len(data), np.int64)
-                for back in range(DEPTH + 1):
-                    runs[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
-                runs, n = np.unique(runs[own_bytes(data, starts)], return_counts=True)
-                words = Counter({END: len(split)})
+                words[END] += len(split)
                 for part in split:
                     words.update(part)
-                for cols in (
-                    [pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(words.values(), pa.int64())],
-                    [pa.nulls(len(runs), pa.binary()), pa.array(runs), pa.array(n, pa.int64())],
-                ):
-                    yield pa.RecordBatch.from_arrays(cols, ["word", "run", "n"])
+                data, starts = stream(split)
+                codes = np.zeros(len(data), np.int64)
+                for back in range(DEPTH + 1):
+                    codes[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
+                found, times = np.unique(codes[own_bytes(data, starts)], return_counts=True)
+                runs, n = total(np.concatenate([runs, found]), np.concatenate([n, times]))
+                if len(runs) + len(words) > GATHERED:
+                    yield from send(words, runs, n)
+                    words, runs, n = Counter(), runs[:0], n[:0]
+        if words:
+            yield from send(words, runs, n)
+
+    return map_arrow(docs.select("text"), work, "word binary, times long, part int, runs array<long>, n array<long>")
+
 
-    return map_arrow(docs.select("doc_id", "text"), work, "word binary, run long, n long").groupBy("word", "run").agg(F.sum("n").alias("n"))
+@dataclass
+class Level:
+    """Contexts of one length. ``codes`` are a context and a next byte each, with their uses and probabilities."""
+
+    length: int
+    codes: np.ndarray
+    times: np.ndarray
+    p: np.ndarray
+    begins: np.ndarray = field(init=False)
+    uses: np.ndarray = field(init=False)
+    before: np.ndarray | None = None  # probabilities after the next shorter context
+    kept: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        self.begins = np.flatnonzero(np.diff(self.codes >> 8, prepend=-1))
+        self.uses = np.add.reduceat(self.times, self.begins) if len(self.begins) else self.times[:0]
+
+    @property
+    def contexts(self) -> np.ndarray:
+        return self.codes[self.begins] >> 8
+
+    def longer(self, runs: np.ndarray, n: np.ndarray) -> Level:
+        """The contexts with one more byte, with probabilities smoothed towards those of this level."""
+        codes, times = total(low(runs, self.length + 2), n)
+        level = Level(self.length + 1, codes, times, np.zeros(0))
+        # Whatever follows a context also follows the shorter one.
+        level.before = self.p[np.searchsorted(self.codes, low(codes, self.length + 1))]
+        uses = np.repeat(level.uses, np.diff(np.append(level.begins, len(codes))))
+        level.p = (times + PRIOR * level.before) / (uses + PRIOR)
+        gains = times * np.log(times / uses / level.before)
+        level.kept = (level.uses >= MIN_USES) & (np.add.reduceat(gains, level.begins) >= DIVERGENCE if len(gains) else True)
+        return level
+
+
+def shortest(runs: np.ndarray, n: np.ndarray) -> list[Level]:
+    """The levels of up to ``SHORT`` bytes."""
+    codes, times = total(low(runs, 1), n)
+    levels = [Level(0, codes, times, (times + 1) / (times.sum() + 257))]
+    for _ in range(SHORT):
+        levels.append(levels[-1].longer(runs, n))
+    return levels
 
 
-def suffix(context: Column, length: Column) -> Column:
-    """The last ``length`` bytes of a context."""
-    return context.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), (length * 8).cast("int")) - 1)
+GROWN = "part int, length int, context long, total long, above long, next array<int>, n array<long>, steps array<double>"
 
 
-def grow(contexts: DataFrame) -> DataFrame:
-    """The kept ones of ``contexts`` (``length``, ``context``, ``total``, ``next``, ``n``), the empty one included.
+def grow(counts: DataFrame, above: Level, parts: int) -> DataFrame:
+    """The kept contexts of more than ``SHORT`` bytes: those that pass the test, and all that they end with.
 
-    Kept are contexts whose next bytes carry at least ``DIVERGENCE`` nats of
-    evidence against the next shorter context, and all that those end with.
     ``steps`` has the change of log10 probability against the next shorter
     context: first for bytes never met after this one, then for each of ``next``.
     ``above`` is the ``total`` of the next shorter context.
     """
-    level = contexts.where("length = 0").select(
-        "*", F.transform("n", lambda c: (c + 1) / (F.col("total") + 257)).alias("p"), F.lit(0.0).alias("evidence"), F.lit(None).cast("array<double>").alias("steps"), F.col("total").alias("above")
-    )
-    levels = level
-    for length in range(1, DEPTH + 1):
-        shorter = level.select(F.col("context").alias("_end"), F.col("next").alias("_next"), F.col("p").alias("_p"), F.col("total").alias("above"))
-        joined = contexts.where(F.col("length") == length).join(shorter, suffix(F.col("context"), F.lit(length - 1)) == F.col("_end"))
-        # Whatever follows a context also follows the shorter one.
-        before = joined.withColumn("q", F.transform("next", lambda s: F.get("_p", F.array_position("_next", s).cast("int") - 1)))
-        smooth = before.withColumn("p", F.zip_with("n", "q", lambda c, q: (c + PRIOR * q) / (F.col("total") + PRIOR)))
-        gains = F.zip_with("n", "q", lambda c, q: c * F.log(c / F.col("total") / q))
-        unmet = F.array(F.log10(PRIOR / (F.col("total") + PRIOR)))
-        level = stored(
-            smooth.select(
-                *contexts.columns,
-                "p",
-                F.aggregate(gains, F.lit(0.0), lambda x, y: x + y).alias("evidence"),
-                F.concat(unmet, F.zip_with("p", "q", lambda p, q: F.log10(p / q))).alias("steps"),
-                "above",
-            ),
-            "suffix-tree",
-        )
-        levels = levels.unionByName(level)
-    ends = levels.where(F.col("evidence") >= DIVERGENCE).select("context", F.explode(F.sequence(F.lit(1), "length")).alias("length"))
-    kept = ends.select("length", suffix(F.col("context"), F.col("length")).alias("context")).distinct()
-    empty = level.sparkSession.range(1).select(F.lit(0).alias("length"), F.col("id").alias("context"))
-    return levels.drop("p", "evidence").join(kept.union(empty), ["length", "context"], "left_semi")
+    shared = counts.sparkSession.sparkContext.broadcast(above)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            runs, n = total(*(np.concatenate([have, batch.column(c).flatten().to_numpy()]) for have, c in ((runs, "runs"), (n, "n"))))
+        levels = [shared.value]
+        for _ in range(SHORT, DEPTH):
+            levels.append(levels[-1].longer(runs, n))
+        for level, ends in zip(levels[:0:-1], levels[-2:0:-1]):
+            ends.kept[np.searchsorted(ends.contexts, np.unique(low(level.contexts[level.kept], ends.length)))] = True
+        for ends, level in zip(levels, levels[1:]):
+            sizes = np.diff(np.append(level.begins, len(level.codes)))
+            own = np.repeat(level.kept, sizes)
+            contexts, uses, sizes = level.contexts[level.kept], level.uses[level.kept], sizes[level.kept]
+            longer = np.cumsum(sizes) - sizes
+            steps = np.insert(np.log10(level.p[own] / level.before[own]), longer, np.log10(PRIOR / (uses + PRIOR)))
+            lists = [
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes + extra)).astype(np.int32)), pa.array(values))
+                for values, extra in (((level.codes[own] & 255).astype(np.int32), 0), (level.times[own], 0), (steps, 1))
+            ]
+            over = ends.uses[np.searchsorted(ends.contexts, low(contexts, ends.length))]
+            columns = [part_of(contexts, parts).astype(np.int32), np.full(len(contexts), level.length, np.int32), contexts, uses, over]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], [c.split()[0] for c in GROWN.split(", ")])
+
+    long = counts.where("part >= 0").select("part", "runs", "n").repartition(parts, "part")
+    return map_arrow(long, work, GROWN)
 
 
 @dataclass
@@ -148,11 +233,11 @@ class Tree:
     logp: np.ndarray
 
     @classmethod
-    def build(cls, contexts: list[tuple[int, int, int, list[int], list[int]]], beyond: np.ndarray) -> Tree:
+    def build(cls, contexts: list[tuple[int, int, int, list[int], list[int]]], beyond: list[tuple[int, int, list[int]]]) -> Tree:
         """From (length, context, total, next bytes, their counts) of contexts and all that they end with.
 
-        ``beyond`` has the length and bytes of each context that is not among them
-        but one byte longer than one of them.
+        ``beyond`` has the length and bytes of contexts among them, and the bytes
+        that make each of them a longer one that was kept but is not among them.
         """
         contexts = sorted(contexts, key=lambda c: (c[0], c[1]))
         known = sorted({b for c in contexts[:1] for b in c[3]})
@@ -171,7 +256,8 @@ class Tree:
 
         parent, first = shorter(*own[1:].T)
         longer[parent, first] = np.arange(1, len(parent) + 1)
-        longer[shorter(*beyond.T)] = -1
+        for length, context, before in beyond:
+            longer[np.searchsorted(places, length << 48 | context), symbol[before]] = -1
         for i, (length, _, n, after, counts) in enumerate(contexts):
             s, c = symbol[after], np.array(counts, float)
             if not length:
@@ -188,11 +274,11 @@ class Tree:
     def walk(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``score``, and what has to be looked up to complete it.
 
-        That is one entry for each byte and each longer context that it may have: the
-        text's number, and the context's length (highest byte), the context and the byte.
+        That is one entry for each byte that may have a longer context: the text's
+        number, and the byte with the ``DEPTH`` before it.
         """
         if not texts:
-            return np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int64)
+            return np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64)
         data, starts = stream(texts)
         symbols, width, own = self.symbol[data], self.longer.shape[1], own_bytes(data, starts)
         longer, logp, out = self.longer.ravel(), self.logp.ravel(), np.zeros(len(data))
@@ -203,24 +289,22 @@ class Tree:
             for back in range(1, DEPTH + 1):
                 step = longer[node * width + symbols[begin - back : end - back]]
                 at = np.flatnonzero(going & (step < 0)) + begin
-                if len(at):
-                    run = sum(data[at - b].astype(np.int64) << 8 * b for b in range(back))
-                    for length in range(back, DEPTH + 1):
-                        run = run | data[at - length].astype(np.int64) << 8 * length
-                        places.append(at)
-                        runs.append(run | length << 56)
+                places.append(at)
+                runs.append(sum(data[at - b].astype(np.int64) << 8 * b for b in range(DEPTH + 1)))
                 going &= step > 0
                 node = np.where(going, step, node)
             out[begin:end] = logp[node * width + symbols[begin:end]]
         out *= own
         text = np.searchsorted(starts, np.concatenate(places), "right") - 1
-        return np.add.reduceat(out, starts), text.astype(np.int32), np.concatenate(runs)
+        return np.add.reduceat(out, starts), text, np.concatenate(runs)
 
 
 @dataclass
 class Model:
     tree: Tree
-    rest: DataFrame  # word, context, n, next, steps: all words, and the contexts that the tree lacks
+    rest: DataFrame  # the kept contexts that the tree lacks, as ``grow`` gives them
+    parts: int
+    words: DataFrame  # word, n
     common: dict[bytes, int]  # the most frequent words with their counts
     tokens: int
     distinct: int
@@ -230,37 +314,35 @@ def fit(docs: DataFrame, learn: Column, held: int = HELD) -> Model:
     """Count the documents for which ``learn`` holds and grow the tree.
 
     The counts cover all of their text and are written to the shared folder, and so
-    are the kept contexts. Only frequent words and at most ``held`` contexts (with
-    marks where longer ones exist) reach the driver.
+    are the kept contexts. Only frequent words, contexts of up to ``SHORT`` bytes and
+    at most ``held`` longer ones (with marks where others exist) reach the driver.
     """
-    counts = stored(count(docs.where(F.coalesce(learn, F.lit(False)))), "suffix-tree")
-    words = counts.where("word IS NOT NULL").select("word", "n")
+    docs = docs.where(F.coalesce(learn, F.lit(False)))
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    counts = stored(count(docs, parts), "suffix-tree")
+    words = stored(counts.where("word IS NOT NULL").groupBy("word").agg(F.sum("times").alias("n")), "suffix-tree")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = {bytes(r["word"]): r["n"] for r in words.where(F.col("n") >= max(WORD_SHARE * tokens, 1)).collect()}
 
-    runs = counts.where("run IS NOT NULL")
-    after = (
-        runs.select("run", "n", F.explode(F.array(*map(F.lit, range(DEPTH + 1)))).alias("length"))
-        .groupBy("length", suffix(F.shiftrightunsigned("run", 8), F.col("length")).alias("context"), F.col("run").bitwiseAND(F.lit(255)).cast("int").alias("next"))
-        .agg(F.sum("n").alias("n"))
-    )
-    # At most 256 next bytes each.
-    contexts = after.groupBy("length", "context").agg(F.sum("n").alias("total"), F.collect_list("next").alias("next"), F.collect_list("n").alias("n"))
-    kept = stored(grow(stored(contexts.where((F.col("total") >= MIN_USES) | (F.col("length") == 0)), "suffix-tree")), "suffix-tree")
+    pairs = counts.where("part = -1").select(F.explode(F.arrays_zip("runs", "n")).alias("r")).groupBy("r.runs").agg(F.sum("r.n").alias("n")).toPandas()
+    levels = shortest(pairs["runs"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
+    kept = stored(grow(counts, levels[-1], parts), "suffix-tree")
 
     # Contexts are held down to a number of uses, so all that a held one ends with is held too.
     sizes = kept.groupBy(F.floor(F.log2("total") * 16).alias("size")).agg(F.count("*").alias("contexts"), F.min("total").alias("least")).orderBy(F.desc("size")).collect()
     least = min((r["least"] for r, sum_ in zip(sizes, np.cumsum([r["contexts"] for r in sizes])) if sum_ <= held), default=1 << 62)
-    in_tree = (F.col("total") >= least) | (F.col("length") == 0)
-    rows = kept.where(in_tree).select("length", "context", "total", "next", "n").toPandas()
-    rare = kept.where(~in_tree)
-    beyond = rare.where((F.col("above") >= least) | (F.col("length") == 1)).select(F.col("length").cast("long"), "context").toPandas()
-    tree = Tree.build(list(rows.itertuples(index=False, name=None)), beyond.to_numpy(np.int64).reshape(-1, 2))
-    place = F.shiftleft(F.col("length").cast("long"), 48).bitwiseOR(F.col("context"))
-    rest = words.select("word", F.lit(NO_CONTEXT).cast("long").alias("context"), "n").unionByName(
-        rare.select(F.lit(NO_WORD).alias("word"), place.alias("context"), "next", "steps"), allowMissingColumns=True
-    )
-    return Model(tree, rest, common, tokens, distinct)
+    rows = [
+        (level.length, int(context), int(uses), (codes & 255).tolist(), times.tolist())
+        for level in levels
+        for context, uses, codes, times in zip(level.contexts, level.uses, np.split(level.codes, level.begins[1:]), np.split(level.times, level.begins[1:]))
+    ]
+    rows += kept.where(F.col("total") >= least).select("length", "context", "total", "next", "n").toPandas().itertuples(index=False, name=None)
+    rest = kept.where(F.col("total") < least)
+    first = F.expr("cast(shiftrightunsigned(context, 8 * (length - 1)) as int)")
+    ends = F.expr("context & (shiftleft(1L, 8 * (length - 1)) - 1)")
+    beyond = rest.where((F.col("above") >= least) | (F.col("length") == SHORT + 1)).groupBy((F.col("length") - 1).alias("length"), ends.alias("context")).agg(F.collect_list(first).alias("before"))
+    tree = Tree.build(rows, list(beyond.toPandas().itertuples(index=False, name=None)))
+    return Model(tree, rest, parts, words, common, tokens, distinct)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -272,26 +354,25 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     the empty text, which is its end alone. Rows with the same ``doc_id`` stay
     separate.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.tree, model.common))
-    size = model.tokens + model.distinct + 1
-    schema = "row long, texts array<int>, word binary, context long, byte int, doc_id long, n_tokens long, n_known long, base_score double, score double"
-    names = [part.split()[0] for part in schema.split(", ")]
+    shared = docs.sparkSession.sparkContext.broadcast((model.tree, model.common))
+    size, parts = model.tokens + model.distinct + 1, model.parts
+    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "word", "texts", "part", "runs"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int64())]
+
+    def rows(**columns: pa.Array) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(name, pa.nulls(n, t)) for name, t in zip(names, types)], names)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, for each rare word with its ``texts``, and for each part of the tree that is needed."""
         tree, common = shared.value
         logs = {w: np.log10((n + 1) / size) for w, n in common.items()}
         row = TaskContext.get().partitionId() << 36
-
-        def rows(n: int, texts: pa.Array, word: pa.Array, context: pa.Array, byte: pa.Array | None = None, values: list[pa.Array] | None = None) -> pa.RecordBatch:
-            values = values or [pa.nulls(n, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-            return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(row, pa.int64()), n), texts, word, context, byte or pa.nulls(n, pa.int32()), *values], names)
-
         for batch in batches:
             for part, texts in text_slices(batch):
                 split = [words_of(t) for t in texts]
                 known, base, rare = [], [], {}
-                for i, words in enumerate(split):
+                for i, words in enumerate(split, row):
                     found = list(map(logs.get, [*words, END]))
                     rest = [w for w, x in zip([*words, END], found) if x is None]
                     known.append(len(found) - len(rest))
@@ -299,33 +380,65 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     for w in rest:
                         rare.setdefault(w, []).append(i)
                 scores, owners, runs = tree.walk(split)
-                n, numbers = len(split), np.arange(len(split), dtype=np.int32)
-                values = [part.column("doc_id"), pa.array([len(w) + 1 for w in split], pa.int64()), pa.array(known, pa.int64()), pa.array(base), pa.array(scores)]
-                # A key of its own carries each document through the join.
-                yield rows(n, pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32), numbers), pa.repeat(pa.scalar(NO_WORD), n), pa.array(-2 - row - numbers.astype(np.int64)), values=values)
-                yield rows(len(rare), pa.array(rare.values(), pa.list_(pa.int32())), pa.array(list(rare), pa.binary()), pa.repeat(pa.scalar(NO_CONTEXT, pa.int64()), len(rare)))
-                order = np.argsort(runs)
-                runs, first = np.unique(runs[order], return_index=True)
-                lists = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), owners[order])
-                yield rows(len(runs), lists, pa.repeat(pa.scalar(NO_WORD), len(runs)), pa.array(runs >> 8), pa.array((runs & 255).astype(np.int32)))
-                row += n
-
-    read = map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), work, schema)
-    met = read.join(model.rest, ["word", "context"], "left")
-    is_word, is_context = F.col("context") == NO_CONTEXT, F.col("byte").isNotNull()
-    # The first step is for bytes that never followed the context.
-    step = F.coalesce(F.get("steps", F.array_position("next", F.col("byte")).cast("int")), F.lit(0.0))
-    found = met.select(
-        "row", "texts", "doc_id", "n_tokens", "n_known", "n",
-        F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(size)))).otherwise(F.col("base_score")).alias("base_score"),
-        F.when(is_context, step).otherwise(F.col("score")).alias("score"),
-    )
-    each = found.withColumn("text", F.explode("texts"))
-    return each.groupBy((F.col("row") + F.col("text")).alias("row")).agg(
+                yield rows(
+                    row=pa.array(np.arange(row, row + len(split))),
+                    doc_id=part.column("doc_id"),
+                    n_tokens=pa.array([len(w) + 1 for w in split], pa.int64()),
+                    n_known=pa.array(known, pa.int64()),
+                    base_score=pa.array(base),
+                    score=pa.array(scores),
+                )
+                yield rows(word=pa.array(list(rare), pa.binary()), texts=pa.array(rare.values(), pa.list_(pa.int64())))
+                needed, (owners, runs) = by_part(part_of(runs >> 8, parts), owners + row, runs)
+                yield rows(part=pa.array(needed.astype(np.int32)), texts=owners, runs=runs)
+                row += len(split)
+
+    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, word binary, texts array<long>, part int, runs array<long>"
+    read = stored(map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), work, schema), "suffix-tree")
+    rare = read.where("word IS NOT NULL").select("word", "texts").join(model.words, "word", "left")
+    met = rare.select(F.explode("texts").alias("row"), F.col("n").isNotNull().cast("long").alias("n_known"), F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(size))).alias("base_score"))
+    whole = read.where("row IS NOT NULL").select(names[:6]).unionByName(met, allowMissingColumns=True)
+    whole = whole.unionByName(look_up(read.where("part IS NOT NULL").select("part", "texts", "runs"), model), allowMissingColumns=True)
+    return whole.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.count("n")).alias("n_known"),
+        F.sum("n_known").alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"),
         F.sum("score").alias("score"),
     ).drop("row")
+
+
+def look_up(needed: DataFrame, model: Model) -> DataFrame:
+    """``row`` and ``score``: what the contexts outside the memory add to the texts (``texts``) that hold ``runs``."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, steps, unmet, texts, runs = ([] for _ in range(5))
+        for batch in batches:
+            tree = batch.filter(batch.column("context").is_valid())
+            place = tree.column("length").to_numpy().astype(np.int64) << 56 | tree.column("context").to_numpy().astype(np.int64) << 8
+            after, change = tree.column("next"), tree.column("steps")
+            sizes = np.diff(after.offsets.to_numpy())
+            values, begins = change.flatten().to_numpy(), np.cumsum(sizes + 1) - sizes - 1
+            codes.append(np.repeat(place, sizes) | after.flatten().to_numpy())
+            steps.append(np.delete(values, begins))
+            unmet.append(np.stack([place, values[begins].view(np.int64)]))
+            asked = batch.filter(batch.column("runs").is_valid())
+            texts.append(asked.column("texts").flatten().to_numpy())
+            runs.append(asked.column("runs").flatten().to_numpy())
+        if not runs:
+            return
+        codes, steps, (places, others), texts, runs = np.concatenate(codes), np.concatenate(steps), np.concatenate(unmet, axis=1), np.concatenate(texts), np.concatenate(runs)
+        order, by_place = np.argsort(codes), np.argsort(places)
+        codes, steps, places, others = codes[order], steps[order], places[by_place], others[by_place].view(np.float64)
+        added = np.zeros(len(runs))
+        for length in range(SHORT + 1, DEPTH + 1) if len(places) else ():
+            code = length << 56 | low(runs, length + 1)
+            at = np.minimum(np.searchsorted(places, code & ~255), len(places) - 1)
+            met = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+            added += np.where(codes[met] == code, steps[met], np.where(places[at] == code & ~255, others[at], 0))
+        rows, at = np.unique(texts, return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, added, len(rows)))], ["row", "score"])
+
+    both = needed.unionByName(model.rest.select("part", "length", "context", "next", "steps"), allowMissingColumns=True)
+    return map_arrow(both.repartition(model.parts, "part"), work, "row long, score double")
