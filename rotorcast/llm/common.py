@@ -50,20 +50,20 @@ def in_blocks(rows: DataFrame, size: Callable[[Row], int], most: int) -> Iterato
         yield block
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", chars: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut a batch into slices of bounded text size; NULL texts become empty.
 
     Binary columns give ``bytes``.
 
     A batch holds a fixed number of rows, and rows may be long; slices keep the
-    Python objects alive at one time within ``SLICE_CHARS`` plus one text.
+    Python objects alive at one time within ``chars`` plus one text.
     """
     texts = batch.column(column)
     empty = b"" if pa.types.is_binary(texts.type) else ""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     start = total = 0
     for i, size in enumerate(sizes):
-        if total and total + size > SLICE_CHARS:
+        if total and total + size > chars:
             yield batch.slice(start, i - start), [t or empty for t in texts.slice(start, i - start).to_pylist()]
             start, total = i, 0
         total += size
@@ -89,12 +89,12 @@ def judge_texts(docs: DataFrame, judge: Callable[[list[str]], list[pa.Array]], s
     return map_arrow(rows, work, f"{kept}, {schema}")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     The copy survives lost executors, and later steps do not repeat the work.
     """
     spark = df.sparkSession
     path = work_dir(spark, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)

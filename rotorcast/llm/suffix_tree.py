@@ -17,7 +17,7 @@ A unigram model over the same words serves for comparison.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -38,21 +38,30 @@ DIVERGENCE, PRIOR = 10.0, 8.0
 #: Contexts of at most SHORT bytes are few, and all are kept and held in memory.
 SHORT = 2
 #: Longer contexts held in memory, at most.
-HELD = 150_000
+HELD = 80_000
 #: Text that one part of the tree is grown from, in bytes, and counts gathered in a task before they are sent.
-PART_BYTES, GATHERED = 1 << 25, 1 << 22
-#: Words with at least this share of all tokens are looked up in memory (at most 1 / WORD_SHARE); the others by a join.
-WORD_SHARE = 4e-6
+PART_BYTES, GATHERED = 1 << 25, 1 << 21
+#: Words looked up in memory, at most; the others by a join.
+WORDS = 150_000
+#: Text counted at once, in characters (or one text).
+COUNTED_CHARS = 1 << 21
 #: The end of a text, as a byte and as a token.
 END = b"\n"
-#: Bytes scored at once.
-CHUNK = 1 << 19
+#: Bytes scored at once, and words whose bytes are held as numbers (or one text).
+CHUNK, GROUP_WORDS = 1 << 19, 1 << 18
 
 
 def words_of(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
+def in_groups(texts: list[list[bytes]]) -> Iterator[list[list[bytes]]]:
+    """Successive texts with at most ``GROUP_WORDS`` words together, or one of them."""
+    group = np.cumsum([len(t) for t in texts]) // GROUP_WORDS
+    begins = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    return (texts[a:b] for a, b in zip(begins, [*begins[1:], len(texts)]))
+
+
 def stream(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each after ``DEPTH`` end marks, and where each text begins."""
     parts = [END * DEPTH + b" ".join(words) + END for words in texts]
@@ -86,55 +95,82 @@ def part_of(contexts: np.ndarray, parts: int) -> np.ndarray:
 
 
 def by_part(parts: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """The distinct ``parts``, and for each column a list of values for each of them."""
+    """The distinct ``parts``, and for each column the bytes of the values of each of them."""
     order = np.argsort(parts, kind="stable")
     distinct, begins = np.unique(parts[order], return_index=True)
-    offsets = pa.array(np.append(begins, len(parts)).astype(np.int32))
-    return distinct, [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns]
+    return distinct, [pa.array([v.tobytes() for v in np.split(c[order], begins[1:])][: len(distinct)], pa.binary()) for c in columns]
+
+
+def gathered(column: pa.Array) -> np.ndarray:
+    """All values of a column of ``by_part``."""
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), np.int64)
 
 
 def count(docs: DataFrame, parts: int) -> DataFrame:
-    """How often words, and runs of a context and the next byte, occur in the texts of each task.
+    """How often words, and runs of a context and the next byte, occur.
 
-    Rows have a ``word`` and ``times``, or lists of ``runs`` and their ``n``. A run
-    holds ``DEPTH`` + 1 bytes and belongs to a ``part`` of the tree; those of part -1
-    hold ``SHORT`` + 1.
+    Rows have a ``word`` and its ``times``, or the ``runs`` of a ``part`` of the tree
+    and their ``n``, or a ``short`` run and its ``times`` in one of the parts. Runs
+    hold ``DEPTH`` + 1 bytes, short ones ``SHORT`` + 1. Tasks add up what they read
+    before the shuffle. There is one row for each word and for each part.
     """
-    names = ["word", "times", "part", "runs", "n"]
-    types = [pa.binary(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    schema = "word binary, short long, times long, part int, runs binary, n binary"
+    names = [c.split()[0] for c in schema.split(", ")]
+    types = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
 
     def rows(**columns: pa.Array) -> pa.RecordBatch:
         size = len(next(iter(columns.values())))
         return pa.RecordBatch.from_arrays([columns.get(name, pa.nulls(size, t)) for name, t in zip(names, types)], names)
 
+    def runs_of(part: np.ndarray, runs: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        distinct, lists = by_part(part, runs, n)
+        return rows(part=pa.array(distinct.astype(np.int32)), runs=lists[0], n=lists[1])
+
     def send(words: Counter, runs: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield rows(word=pa.array(list(words), pa.binary()), times=pa.array(words.values(), pa.int64()))
-        short, times = total(low(runs, SHORT + 1), n)
-        for part, codes, uses in ((np.full(len(short), -1), short, times), (part_of(runs >> 8, parts), runs, n)):
-            distinct, lists = by_part(part, codes, uses)
-            yield rows(part=pa.array(distinct.astype(np.int32)), runs=lists[0], n=lists[1])
+        yield runs_of(part_of(runs >> 8, parts), runs, n)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, runs, n = Counter(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, texts in text_slices(batch):
+            for _, texts in text_slices(batch, chars=COUNTED_CHARS):
                 split = [words_of(t) for t in texts]
                 words[END] += len(split)
                 for part in split:
                     words.update(part)
-                data, starts = stream(split)
-                codes = np.zeros(len(data), np.int64)
-                for back in range(DEPTH + 1):
-                    codes[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
-                found, times = np.unique(codes[own_bytes(data, starts)], return_counts=True)
-                runs, n = total(np.concatenate([runs, found]), np.concatenate([n, times]))
+                found = [(runs, n)]
+                for group in in_groups(split):
+                    data, starts = stream(group)
+                    codes = np.zeros(len(data), np.int64)
+                    for back in range(DEPTH + 1):
+                        codes[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
+                    found.append(np.unique(codes[own_bytes(data, starts)], return_counts=True))
+                runs, n = total(*map(np.concatenate, zip(*found)))
                 if len(runs) + len(words) > GATHERED:
                     yield from send(words, runs, n)
                     words, runs, n = Counter(), runs[:0], n[:0]
         if words:
             yield from send(words, runs, n)
 
-    return map_arrow(docs.select("text"), work, "word binary, times long, part int, runs array<long>, n array<long>")
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, runs = [], defaultdict(list)
+        for batch in batches:
+            words.append(pa.table([batch.column("word"), batch.column("times")], ["word", "times"]).filter(batch.column("word").is_valid()))
+            own = batch.filter(batch.column("part").is_valid())
+            for part, *lists in zip(*(own.column(c).to_pylist() for c in ("part", "runs", "n"))):
+                runs[part].append([np.frombuffer(x, np.int64) for x in lists])
+        if words:
+            whole = pa.concat_tables(words).group_by("word", use_threads=False).aggregate([("times", "sum")]).combine_chunks()
+            for part in whole.to_batches():
+                yield rows(word=part.column("word"), times=part.column("times_sum"))
+        for part in sorted(runs):
+            codes, n = total(*map(np.concatenate, zip(*runs.pop(part))))
+            yield runs_of(np.full(len(codes), part), codes, n)
+            short, times = total(low(codes, SHORT + 1), n)
+            yield rows(short=pa.array(short), times=pa.array(times))
+
+    place = F.coalesce("part", F.pmod(F.hash("word"), F.lit(parts)))
+    return map_arrow(map_arrow(docs.select("text"), work, schema).repartition(parts, place), add_up, schema)
 
 
 @dataclass
@@ -193,9 +229,11 @@ def grow(counts: DataFrame, above: Level, parts: int) -> DataFrame:
     shared = counts.sparkSession.sparkContext.broadcast(above)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            runs, n = total(*(np.concatenate([have, batch.column(c).flatten().to_numpy()]) for have, c in ((runs, "runs"), (n, "n"))))
+            for row in range(batch.num_rows):
+                yield from kept_contexts(*(gathered(batch.column(c).slice(row, 1)) for c in ("runs", "n")))
+
+    def kept_contexts(runs: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         levels = [shared.value]
         for _ in range(SHORT, DEPTH):
             levels.append(levels[-1].longer(runs, n))
@@ -215,8 +253,7 @@ def grow(counts: DataFrame, above: Level, parts: int) -> DataFrame:
             columns = [part_of(contexts, parts).astype(np.int32), np.full(len(contexts), level.length, np.int32), contexts, uses, over]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], [c.split()[0] for c in GROWN.split(", ")])
 
-    long = counts.where("part >= 0").select("part", "runs", "n").repartition(parts, "part")
-    return map_arrow(long, work, GROWN)
+    return map_arrow(counts.where("part IS NOT NULL").select("runs", "n"), work, GROWN)
 
 
 @dataclass
@@ -241,7 +278,7 @@ class Tree:
         """
         contexts = sorted(contexts, key=lambda c: (c[0], c[1]))
         known = sorted({b for c in contexts[:1] for b in c[3]})
-        symbol = np.zeros(256, np.int64)
+        symbol = np.zeros(256, np.int32)
         symbol[known] = np.arange(1, len(known) + 1)
         total = contexts[0][2] if contexts else 0
         p = np.full((len(contexts) or 1, len(known) + 1), 1 / (total + 257), np.float32)
@@ -310,27 +347,32 @@ class Model:
     distinct: int
 
 
+def least_uses(counted: DataFrame, column: str, most: int) -> int:
+    """A number of uses that at most ``most`` rows reach, and nearly as many if there are more."""
+    sizes = counted.groupBy(F.floor(F.log2(column) * 16).alias("size")).agg(F.count("*").alias("rows"), F.min(column).alias("least")).orderBy(F.desc("size")).collect()
+    return min((r["least"] for r, rows in zip(sizes, np.cumsum([r["rows"] for r in sizes])) if rows <= most), default=1 << 62)
+
+
 def fit(docs: DataFrame, learn: Column, held: int = HELD) -> Model:
     """Count the documents for which ``learn`` holds and grow the tree.
 
     The counts cover all of their text and are written to the shared folder, and so
-    are the kept contexts. Only frequent words, contexts of up to ``SHORT`` bytes and
+    are the kept contexts. Only ``WORDS`` frequent words, contexts of up to ``SHORT`` bytes and
     at most ``held`` longer ones (with marks where others exist) reach the driver.
     """
     docs = docs.where(F.coalesce(learn, F.lit(False)))
     parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
-    counts = stored(count(docs, parts), "suffix-tree")
-    words = stored(counts.where("word IS NOT NULL").groupBy("word").agg(F.sum("times").alias("n")), "suffix-tree")
+    counts = stored(count(docs, parts), "suffix-tree", "zstd")
+    words = counts.where("word IS NOT NULL").select("word", F.col("times").alias("n"))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = {bytes(r["word"]): r["n"] for r in words.where(F.col("n") >= max(WORD_SHARE * tokens, 1)).collect()}
+    common = {bytes(r["word"]): r["n"] for r in words.where(F.col("n") >= least_uses(words, "n", WORDS)).collect()}
 
-    pairs = counts.where("part = -1").select(F.explode(F.arrays_zip("runs", "n")).alias("r")).groupBy("r.runs").agg(F.sum("r.n").alias("n")).toPandas()
-    levels = shortest(pairs["runs"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
+    short = counts.where("short IS NOT NULL").groupBy("short").agg(F.sum("times").alias("n")).toPandas()
+    levels = shortest(short["short"].to_numpy(np.int64), short["n"].to_numpy(np.int64))
     kept = stored(grow(counts, levels[-1], parts), "suffix-tree")
 
     # Contexts are held down to a number of uses, so all that a held one ends with is held too.
-    sizes = kept.groupBy(F.floor(F.log2("total") * 16).alias("size")).agg(F.count("*").alias("contexts"), F.min("total").alias("least")).orderBy(F.desc("size")).collect()
-    least = min((r["least"] for r, sum_ in zip(sizes, np.cumsum([r["contexts"] for r in sizes])) if sum_ <= held), default=1 << 62)
+    least = least_uses(kept, "total", held)
     rows = [
         (level.length, int(context), int(uses), (codes & 255).tolist(), times.tolist())
         for level in levels
@@ -356,8 +398,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.tree, model.common))
     size, parts = model.tokens + model.distinct + 1, model.parts
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "word", "texts", "part", "runs"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int64())]
+    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "word", "texts", "part", "owners", "runs"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.binary()]
 
     def rows(**columns: pa.Array) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
@@ -379,7 +421,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     base.append(float(sum(x for x in found if x is not None)))
                     for w in rest:
                         rare.setdefault(w, []).append(i)
-                scores, owners, runs = tree.walk(split)
+                walked, begin = [tree.walk([])], row
+                for group in in_groups(split):
+                    scores, owners, runs = tree.walk(group)
+                    walked.append((scores, owners + begin, runs))
+                    begin += len(group)
+                scores, owners, runs = map(np.concatenate, zip(*walked))
                 yield rows(
                     row=pa.array(np.arange(row, row + len(split))),
                     doc_id=part.column("doc_id"),
@@ -389,16 +436,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     score=pa.array(scores),
                 )
                 yield rows(word=pa.array(list(rare), pa.binary()), texts=pa.array(rare.values(), pa.list_(pa.int64())))
-                needed, (owners, runs) = by_part(part_of(runs >> 8, parts), owners + row, runs)
-                yield rows(part=pa.array(needed.astype(np.int32)), texts=owners, runs=runs)
+                needed, (owners, runs) = by_part(part_of(runs >> 8, parts), owners, runs)
+                yield rows(part=pa.array(needed.astype(np.int32)), owners=owners, runs=runs)
                 row += len(split)
 
-    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, word binary, texts array<long>, part int, runs array<long>"
-    read = stored(map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), work, schema), "suffix-tree")
+    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, word binary, texts array<long>, part int, owners binary, runs binary"
+    read = stored(map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), work, schema), "suffix-tree", "zstd")
     rare = read.where("word IS NOT NULL").select("word", "texts").join(model.words, "word", "left")
     met = rare.select(F.explode("texts").alias("row"), F.col("n").isNotNull().cast("long").alias("n_known"), F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(size))).alias("base_score"))
     whole = read.where("row IS NOT NULL").select(names[:6]).unionByName(met, allowMissingColumns=True)
-    whole = whole.unionByName(look_up(read.where("part IS NOT NULL").select("part", "texts", "runs"), model), allowMissingColumns=True)
+    whole = whole.unionByName(look_up(read.where("part IS NOT NULL").select("part", "owners", "runs"), model), allowMissingColumns=True)
     return whole.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
@@ -410,7 +457,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def look_up(needed: DataFrame, model: Model) -> DataFrame:
-    """``row`` and ``score``: what the contexts outside the memory add to the texts (``texts``) that hold ``runs``."""
+    """``row`` and ``score``: what the contexts outside the memory add to the texts (``owners``) that hold ``runs``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, steps, unmet, texts, runs = ([] for _ in range(5))
@@ -423,9 +470,8 @@ def look_up(needed: DataFrame, model: Model) -> DataFrame:
             codes.append(np.repeat(place, sizes) | after.flatten().to_numpy())
             steps.append(np.delete(values, begins))
             unmet.append(np.stack([place, values[begins].view(np.int64)]))
-            asked = batch.filter(batch.column("runs").is_valid())
-            texts.append(asked.column("texts").flatten().to_numpy())
-            runs.append(asked.column("runs").flatten().to_numpy())
+            texts.append(gathered(batch.column("owners")))
+            runs.append(gathered(batch.column("runs")))
         if not runs:
             return
         codes, steps, (places, others), texts, runs = np.concatenate(codes), np.concatenate(steps), np.concatenate(unmet, axis=1), np.concatenate(texts), np.concatenate(runs)
