@@ -126,10 +126,10 @@ def assemble(rows: DataFrame, names=FEATURES, out: str = "features") -> DataFram
     return VectorAssembler(inputCols=list(names), outputCol=out, handleInvalid="keep").transform(rows)
 
 
-def train_core_model(rows: DataFrame, seed: int = 42, names=FEATURES) -> RandomForestClassificationModel:
-    """Fit the core forest: 3 classes, 10 trees, gini, depth 12, 32 bins, sqrt subsets."""
+def train_core_model(rows: DataFrame, seed: int = 42, names=FEATURES, **params) -> RandomForestClassificationModel:
+    """Fit the core forest: 3 classes, 10 trees, gini, depth 12, 32 bins, sqrt subsets, unless ``params`` differ."""
     data = assemble(rows, names).select(F.col("label").cast("double").alias("label"), "features")
-    rf = RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, **CORE_PARAMS)
+    rf = RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, **(CORE_PARAMS | params))
     return rf.fit(data)
 
 

@@ -21,6 +21,7 @@ from rotorcast.functions.alerts import (
     time_to_failure as ttf,
 )
 from rotorcast.operators import scheduler as S
+from rotorcast.operators import wear
 from rotorcast.operators.debounce import count_col, last_col, scheduled_col
 from rotorcast.operators.newest import utc_day
 from rotorcast.schemas import MOTOR_STATE, STATE_PREDICTIONS
@@ -160,3 +161,13 @@ def _write_snapshot(spark: SparkSession, scan: DataFrame, snap: DataFrame) -> Da
         F.greatest(F.col("as_of_millis"), F.col("new_as_of")).alias("as_of_millis"),
     )
     return write_table(out, work_dir(spark, "motor_state") + "/motor_state")
+
+
+def maintenance_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many maintenance windows are open at the same time, to plan the crew."""
+    return wear.open_windows(maintenance_events(spark, tables_dir).where("millis IS NOT NULL"))
+
+
+def observed_time_to_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long motors ran before a rotor lock, by the class they were predicted in."""
+    return wear.survival(wear.spells(S.valid_predictions(read_predictions(spark, tables_dir))))

@@ -10,11 +10,14 @@ Newest-payload picks are idempotent and skip that step.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorcast.config import DAY_MS, FEATURES, table_path, work_dir
 from rotorcast.functions.alerts import time_to_failure
+from rotorcast.functions.features import feature_columns
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.forest import hard_vote, load_stored_forest
 from rotorcast.operators.newest import newest, newest_payload_per_batch as newest_per_batch, utc_hour
@@ -23,6 +26,7 @@ from rotorcast.sources.messages import IDENTITY, decoded_messages, read_messages
 from rotorcast.sources.sinks import write_table
 from rotorcast.sources.telemetry_table import append_telemetry as keyed_append
 from rotorcast.sources.telemetry_table import create_telemetry_table
+from rotorcast.sources.telemetry_table import rebuild_telemetry_table as rebuild
 
 
 def _messages(spark, tables_dir):
@@ -79,6 +83,12 @@ def pivot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _features(spark, tables_dir)
 
 
+def live_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scorer's six features of every decoded payload, with its ``arrived_at``."""
+    good = _decoded_late_dedupe(spark, tables_dir, with_arrival=True).where(F.col("error").isNull())
+    return good.select("partition", "seq", "arrived_at", *feature_columns(F.col("payload.metric"), FEATURES)).distinct()
+
+
 def metric_name_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric names and types across decoded payloads, and which the scorer reads."""
     good = _decoded_late_dedupe(spark, tables_dir).where(F.col("error").isNull())
@@ -200,3 +210,11 @@ def telemetry_key_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     _table, rejects = _append(spark, tables_dir)
     return rejects
 
+
+def rebuild_telemetry_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored telemetry table after it was dropped, created anew and loaded from the message log."""
+    name = f"rotorcast.telemetry_{uuid.uuid4().hex}"
+    rebuild(spark, name, read_telemetry(spark, tables_dir).select(F.lit(0).alias("partition"), F.lit(0).cast("long").alias("seq"), F.lit(0).alias("pos"), "*"))
+    table, rejects = rebuild(spark, name, explode_telemetry(spark, tables_dir))
+    write_table(rejects, work_dir(spark, "rebuilt_telemetry") + "/rejects")
+    return table

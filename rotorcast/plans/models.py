@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from rotorcast.config import CLASSES, FEATURES, GATEWAY_FEATURES, MODEL_TOPIC, table_path, work_dir
 from rotorcast.operators import training as TR
+from rotorcast.operators import wear
 from rotorcast.operators.forest import hard_vote, load_spark_forest, soft_vote_index, spark_model_nodes
+from rotorcast.operators.newest import utc_day
+from rotorcast.plans.messages import live_features
 from rotorcast.schemas import TRAINING_TEXT
 from rotorcast.sources.sinks import write_table
 
@@ -59,10 +62,10 @@ def core_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.core_training_rows(TR.parsed_rows(_parsed(spark, tables_dir)))
 
 
-def fit_and_save_core(spark: SparkSession, rows: DataFrame, path: str, seed: int = 42, check: bool = True):
+def fit_and_save_core(spark: SparkSession, rows: DataFrame, path: str, seed: int = 42, check: bool = True, **params):
     """Fit the core forest and save it; with ``check`` the reloaded forest must
     predict every training row exactly as the fitted one does."""
-    model = TR.train_core_model(rows, seed=seed)
+    model = TR.train_core_model(rows, seed=seed, **params)
     model.write().overwrite().save(path)
     if check:
         loaded = RandomForestClassificationModel.load(path)
@@ -107,6 +110,36 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str, seed: int = 7) -> Dat
     )
 
 
+def cross_validate_forests(spark: SparkSession, tables_dir: str, depths: tuple[int, ...] = (12, 5), folds: int = 5, seed: int = 7) -> DataFrame:
+    """How often forests of each depth take one class for another, on rows they were not trained on.
+
+    Equal rows share a fold, so no copy of a tested row is trained on. Every pair of
+    classes has a row for each depth, with ``n`` 0 where it never occurred.
+    """
+    fold = F.pmod(F.xxhash64("label", *FEATURES), F.lit(folds)).alias("fold")
+    rows = core_training_rows(spark, tables_dir).select("label", *FEATURES, fold).checkpoint(eager=True)
+    run = work_dir(spark, "cross_validation")
+    pairs = spark.createDataFrame([(d, x, y, 0) for d in depths for x in CLASSES for y in CLASSES], "max_depth int, label int, prediction int, n bigint")
+    for depth in depths:
+        for k in range(folds):
+            model = f"{run}/depth_{depth}_fold_{k}"
+            fit_and_save_core(spark, rows.where(F.col("fold") != k), model, seed=seed, check=False, maxDepth=depth)
+            tested = score_core(spark, model, rows.where(F.col("fold") == k))
+            pairs = pairs.unionByName(tested.groupBy(F.lit(depth).alias("max_depth"), F.col("label").cast("int").alias("label"), F.col("state").alias("prediction")).agg(F.count("*").alias("n")))
+    return pairs.groupBy("max_depth", "label", "prediction").agg(F.sum("n").alias("n"))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature and UTC day of arrival: how far the live values have moved from the trained ones."""
+
+    def long(rows: DataFrame, *keys: str) -> DataFrame:
+        values = F.array(*(F.struct(F.lit(n).alias("feature"), F.col(n).alias("value")) for n in FEATURES))
+        return rows.select(*keys, F.inline(values))
+
+    live = live_features(spark, tables_dir).withColumn("day", utc_day(F.unix_millis("arrived_at")))
+    return wear.drift(long(core_training_rows(spark, tables_dir)), long(live, "day"))
+
+
 def feature_split_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 31 equal-frequency split thresholds of every core feature."""
     rows = TR.core_training_rows(TR.parsed_rows(_parsed(spark, tables_dir)))

@@ -53,6 +53,22 @@ def create_telemetry_table(
     return spark.table(name)
 
 
+def rebuild_telemetry_table(spark: SparkSession, name: str, rows: DataFrame, buckets: int = 9) -> tuple[DataFrame, DataFrame]:
+    """Drop table ``name`` (``database.table``) with its data, create it empty and insert ``rows``.
+
+    The database is created if it is missing. The catalogue owns the table's files,
+    so that dropping the table removes them. Returns the table and the refused rows,
+    as ``append_telemetry`` does; ``rows`` must not read the old table.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} (millis BIGINT, motor_id STRING, metric STRING, value FLOAT) USING parquet "
+        f"CLUSTERED BY (motor_id, metric) SORTED BY (motor_id, metric, millis) INTO {buckets} BUCKETS"
+    )
+    return append_telemetry(spark, name, rows)
+
+
 def classify_rows(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``reason`` to each new row: NULL when it is inserted, else why not.
 
