@@ -5,6 +5,9 @@ classifier learns to tell the parts apart, and every vector is stored under its
 most probable part. A query is compared exactly with all vectors of its several
 most probable parts: as many as hold a given share of the probability, which is
 also about the recall. Clustered vectors need few parts, shapeless ones many.
+
+Nearness is the inner product, which favours long vectors. Parts hold vectors of like
+directions, and a second classifier learns in which of them a query's answers are.
 """
 
 from __future__ import annotations
@@ -26,13 +29,15 @@ DEGREE = 12
 PART_ROWS = 200
 #: Vectors compared at once: candidates and queries of one task.
 BLOCK = 8_192
+#: Pairs of vectors whose exact product is computed at once.
+PAIRS = 1 << 15
 
 
-def graph(x: np.ndarray, degree: int) -> np.ndarray:
-    """The ``degree`` nearest rows of each row by inner product, itself excluded, in blocks."""
+def graph(asked: np.ndarray, x: np.ndarray, degree: int) -> np.ndarray:
+    """The ``degree`` rows of ``x`` nearest to each of ``asked`` by inner product, except the one of its own number, in blocks."""
     found = []
     for start in range(0, len(x), 1024):
-        near = x[start : start + 1024] @ x.T
+        near = asked[start : start + 1024] @ x.T
         near[np.arange(len(near)), np.arange(start, start + len(near))] = -np.inf
         found.append(np.argpartition(-near, min(degree, len(x) - 1) - 1, axis=1)[:, :degree])
     return np.concatenate(found)
@@ -77,15 +82,13 @@ def balanced_parts(x: np.ndarray, near: np.ndarray, parts: int, rng: np.random.G
     return label
 
 
-def train_router(x: np.ndarray, near: np.ndarray, label: np.ndarray, parts: int, rng: np.random.Generator, steps: int = 600) -> tuple[np.ndarray, ...]:
-    """A network with one hidden layer that predicts where a vector's neighbours are."""
+def train_router(x: np.ndarray, around: np.ndarray, parts: int, rng: np.random.Generator, steps: int = 600) -> tuple[np.ndarray, ...]:
+    """A network with one hidden layer that predicts the parts ``around`` a vector."""
     hidden = 96
     w1, b1 = rng.normal(size=(x.shape[1], hidden)) / np.sqrt(x.shape[1]), np.zeros(hidden)
     w2, b2 = rng.normal(size=(hidden, parts)) / np.sqrt(hidden), np.zeros(parts)
     weights = [w1, b1, w2, b2]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    # Target: the parts of the row itself and of its neighbours.
-    around = np.concatenate([label[:, None], label[near]], axis=1)
     for step in range(1, steps + 1):
         rows = rng.integers(0, len(x), 256)
         target = np.zeros((len(rows), parts))
@@ -110,7 +113,7 @@ def route(x: np.ndarray, router: tuple[np.ndarray, ...], share: float) -> list[n
     p /= p.sum(1, keepdims=True)
     order = np.argsort(-p, axis=1, kind="stable")
     ranked = np.take_along_axis(p, order, 1)
-    several = (np.cumsum(ranked, 1) - ranked < share).sum(1)
+    several = np.maximum((np.cumsum(ranked, 1) - ranked < share).sum(1), 1)
     return [row[:n].astype(np.int32) for row, n in zip(order, several)]
 
 
@@ -118,6 +121,21 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def nearest_pairs(q: np.ndarray, v: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of ``q`` its ``k`` nearest of ``v``, ties to the smaller id: number of the query, id and score."""
+    rough = q @ v.T
+    k = min(k, len(v))
+    # The last place's score, less what two ways to add up a product can differ by.
+    slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(v, axis=1).max()
+    least = np.partition(rough, len(v) - k, axis=1)[:, len(v) - k] - slack
+    row, at = np.nonzero(rough >= least[:, None])
+    score = np.concatenate([np.einsum("ij,ij->i", v[at[i : i + PAIRS]], q[row[i : i + PAIRS]]) for i in range(0, len(row), PAIRS)])
+    order = np.lexsort((ids[at], -score, row))
+    begins = np.searchsorted(row, np.arange(len(q)))
+    first = order[np.arange(len(row)) - begins[row] < k]
+    return row[first], ids[at[first]], score[first]
+
+
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Rows with an id and a vector of finite, not all zero components, as ``id`` and ``v``."""
     v = F.col("v")
@@ -135,7 +153,8 @@ def search(vectors: DataFrame, every: int, k: int = 20, share: float = 0.95, id_
     ``rank`` from 1, ``vec_id`` and ``score``, ties to the smaller id; a query
     with fewer candidates gets them all. Vectors that are NULL, zero or hold a
     NULL or non-finite component take no part. Vectors with another number
-    of components than most take no part either.
+    of components than most take no part either. Rows that share an id and a vector
+    are one; rows that share an id alone are all listed.
 
     Parts are learned from at most ``SAMPLE`` vectors, which also sets their
     number, but every vector is stored in a part. Copies of a vector are compared once: of equal vectors only
@@ -144,32 +163,35 @@ def search(vectors: DataFrame, every: int, k: int = 20, share: float = 0.95, id_
     and their queries, are spread over several tasks.
     """
     rows = usable(vectors, id_column, vector_column)
-    least = rows.withColumn("n", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(F.col("n") <= k + 1)
-    asked = rows.where(F.col("id") % every == 0)
-    distinct = least.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("own", F.col("ids")[0])
+    least = rows.withColumn("n", F.dense_rank().over(Window.partitionBy("v").orderBy("id"))).where(F.col("n") <= k + 1)
+    asked = rows.where(F.col("id") % every == 0).distinct()
+    distinct = least.groupBy("v").agg(F.sort_array(F.collect_set("id")).alias("ids")).withColumn("own", F.col("ids")[0])
     distinct = stored(distinct.join(asked.select("v", F.lit(True).alias("asked")).distinct(), "v", "left"), "neighbours")
 
     sample = distinct.orderBy(F.xxhash64("own"), "own").limit(SAMPLE).select("v").toPandas()["v"]
     dims = sample.map(len).mode()
     dim = int(dims[0]) if len(dims) else 0
-    alike = [v for v in sample if len(v) == dim]
-    x = np.array(alike, float).reshape(len(alike), dim)
+    x = np.array([v for v in sample if len(v) == dim], float).reshape(-1, dim or 1)
     parts = max(len(x) // PART_ROWS, 1)
     rng = np.random.default_rng(0)
-    router = (np.zeros((dim, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1))
+    store = ask = (np.zeros((dim, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1))
     if parts > 1:
-        near = graph(unit(x), DEGREE)
-        router = train_router(unit(x), near, balanced_parts(unit(x), near, parts, rng), parts, rng)
+        directions = unit(x)
+        near = graph(directions, directions, DEGREE)
+        label = balanced_parts(directions, near, parts, rng)
+        store = train_router(directions, np.column_stack([label, label[near]]), parts, rng)
+        ask = train_router(directions, label[graph(directions, x, DEGREE)], parts, rng)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                v = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
-                yield batch.append_column("parts", pa.array(route(unit(v), router, share), pa.list_(pa.int32())))
+                v = unit(batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(-1, dim))
+                own = [p[0] for p in route(v, store, 0.0)]
+                yield batch.append_column("part", pa.array(own, pa.int32())).append_column("parts", pa.array(route(v, ask, share), pa.list_(pa.int32())))
 
-    placed = map_arrow(distinct.where(F.size("v") == dim).select("own", "v", "asked"), deal, "own long, v array<double>, asked boolean, parts array<int>")
+    placed = map_arrow(distinct.where(F.size("v") == dim).select("own", "v", "asked"), deal, "own long, v array<double>, asked boolean, part int, parts array<int>")
     placed = stored(placed, "neighbours")
-    candidates = placed.select("own", "v", F.col("parts")[0].alias("part"))
+    candidates = placed.select("own", "v", "part")
     queries = placed.where("asked").select("own", "v", F.explode("parts").alias("part"))
 
     # Blocks of each part; there are at most SAMPLE / PART_ROWS parts.
@@ -190,14 +212,10 @@ def search(vectors: DataFrame, every: int, k: int = 20, share: float = 0.95, id_
         c, cv, found = own[~is_query], v[~is_query], []
         for start in range(0, int(is_query.sum()), 512):
             q, qv = own[is_query][start : start + 512], v[is_query][start : start + 512]
-            rough = qv @ cv.T
-            n = min(k + 9, len(c))
-            best = np.argpartition(-rough, n - 1, axis=1)[:, :n]
-            exact = np.einsum("ijk,ik->ij", cv[best], qv)
-            order = np.lexsort((c[best], -exact), axis=1)[:, : k + 1]
-            best, exact = np.take_along_axis(best, order, 1), np.take_along_axis(exact, order, 1)
-            found.append((np.repeat(q, best.shape[1]), c[best].ravel(), exact.ravel()))
-        if not found or not len(c):
+            if len(c):
+                row, near, score = nearest_pairs(qv, cv, c, k + 1)
+                found.append((q[row], near, score))
+        if not found:
             found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         return pa.table(dict(zip(("asker", "own", "score"), map(np.concatenate, zip(*found)))))
 

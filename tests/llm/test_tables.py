@@ -45,6 +45,23 @@ def test_learned_parts_reach_the_recall(spark, monkeypatch):
     assert len(want & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(want)
 
 
+def test_equal_scores_go_to_the_smaller_ids(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, x.tolist()) for i, x in zip(rng.permutation(400).tolist(), rng.integers(0, 2, (400, 12)).astype(float)) if x.any()]
+    got = neighbours.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=20, k=20).collect()
+    assert {(r.query_id, r.rank, r.vec_id) for r in got} == nearest(rows, 20, 20)
+
+
+def test_long_vectors_are_found_from_any_part(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(25, 24))
+    v = (centres[np.arange(5000) % 25] + 0.4 * rng.normal(size=(5000, 24))) * rng.lognormal(0, 0.5, (5000, 1))
+    rows = list(enumerate(v.tolist()))
+    want = {(q, x) for q, _, x in nearest(rows, 50, 20)}
+    got = neighbours.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=50, k=20).collect()
+    assert len(want & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(want)
+
+
 def test_events_fold_into_final_messages(spark):
     # Made-up chat turns.
     log = [
