@@ -311,6 +311,21 @@ def start_alert_branch(spark: SparkSession, messages: DataFrame, forest: dict, r
         )
 
 
+def start_decode_quarantine(spark: SparkSession, messages: DataFrame, root: str, trigger: dict | None = None):
+    """Store each message that the alert branch can't decode in ``root``/quarantine, once, with its bytes and an error."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select("partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value")
+        bad = decode_payloads(rows, keep_value=True).where(F.col("error").isNotNull())
+        bad = bad.select("partition", "seq", "motor_id", "value", "error").checkpoint(eager=True)
+        insert_new(bad, root + "/quarantine", ["partition", "seq"], range_col="seq")
+
+    return (
+        messages.writeStream.foreachBatch(write).option("checkpointLocation", root + "/quarantine_checkpoint")
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
 def run_pipeline(spark: SparkSession, messages: DataFrame, forest: dict, ingest_run, root: str, trigger: dict | None = None):
     """One decoded message stream feeding storage and alerting, each with its own checkpoint.
 
@@ -344,7 +359,14 @@ def maintenance_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     forest = _forest(spark, tables_dir)
     msgs = read_stream(spark, table_path(tables_dir, "messages"), MESSAGES)
     msgs = msgs.where(F.col("topic") == F.lit("ingest"))
-    run_to_end(start_alert_branch(spark, msgs, forest, root))
+    return run_alert_stream(spark, msgs, forest, root)
+
+
+def run_alert_stream(spark: SparkSession, messages: DataFrame, forest: dict, root: str) -> DataFrame:
+    """Read all messages, alert and quarantine what can't be decoded; returns the outbox."""
+    quarantine = start_decode_quarantine(spark, messages, root)
+    run_to_end(start_alert_branch(spark, messages, forest, root))
+    run_to_end(quarantine)
     return finish_alert_branch(spark, root)
 
 

@@ -72,7 +72,7 @@ def _stage(spark: SparkSession, run: IngestRun, batch: DataFrame, stage: str) ->
     msgs = batch.distinct().select(
         "partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value"
     )
-    decoded = decode_payloads(msgs, keep_value=True).checkpoint(eager=True)
+    decoded = decode_payloads(msgs, keep_value=True, shuffled=True).checkpoint(eager=True)
     errors = decoded.where(F.col("error").isNotNull()).select("partition", "seq", "motor_id", "value", "error")
     errors.write.mode("overwrite").parquet(stage + "/errors")
     rows = TL.explode_telemetry(decoded.where(F.col("error").isNull()))
@@ -207,7 +207,7 @@ def profile_batch_writer(root: str):
         lo, hi = (rng["lo"], rng["hi"]) if rng is not None and rng["lo"] is not None else (0, -1)
         seen = _read_or_empty(spark, root + "/seen", _SEEN).where(F.col("seq").between(lo, hi))
         msgs = msgs.join(seen, ["partition", "seq"], "left_anti")
-        decoded = decode_payloads(msgs).where(F.col("error").isNull()).checkpoint(eager=True)
+        decoded = decode_payloads(msgs, shuffled=True).where(F.col("error").isNull()).checkpoint(eager=True)
         ex = decoded.select("partition", "seq", "motor_id", F.explode("payload.metric").alias("m"))
         per_msg = ex.groupBy(
             F.col("m.name").alias("metric"), F.col("m.type").alias("type"), "partition", "seq", "motor_id"

@@ -14,7 +14,7 @@ from rotorcast.sources.messages import decoded_messages
 from rotorcast.sources.telemetry_table import append_telemetry as keyed_append
 from rotorcast.sources.telemetry_table import create_telemetry_table
 from rotorcast.streaming import alerting, ingest
-from rotorcast.streaming.common import run_to_end
+from rotorcast.streaming.common import read_stream, run_to_end
 
 
 def _split(spark, src, schema, order, parts, out):
@@ -192,3 +192,15 @@ def test_combined_application_matches_its_branches(spark, tables):
     batch = append_telemetry(spark, tables)
     counts = {spark.table(n).count() for n in newest}
     assert batch.count() in counts
+
+
+def test_alert_stream_keeps_what_it_cannot_decode(spark, tables, tmp_path):
+    from rotorcast.plans.messages import decode_errors
+
+    messages = read_stream(spark, f"{tables}/messages.parquet", MESSAGES).where("topic = 'ingest'")
+    for _ in range(2):  # the second run goes on from the checkpoint
+        query = alerting.start_decode_quarantine(spark, messages, str(tmp_path))
+        query.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "quarantine")).select("partition", "seq", "motor_id", "value", "error").collect()
+    want = decode_errors(spark, tables).select("partition", "seq", "motor_id", "value", "error").collect()
+    assert got and sorted(map(repr, got)) == sorted(map(repr, want))
