@@ -38,7 +38,7 @@ DIVERGENCE, PRIOR = 10.0, 8.0
 #: Contexts of at most SHORT bytes are few, and all are kept and held in memory.
 SHORT = 2
 #: Longer contexts held in memory, at most.
-HELD = 80_000
+HELD = 150_000
 #: Text that one part of the tree is grown from, in bytes, and counts gathered in a task before they are sent.
 PART_BYTES, GATHERED = 1 << 24, 1 << 21
 #: Words looked up in memory, at most; the others by a join.
@@ -474,9 +474,15 @@ def look_up(needed: DataFrame, model: Model) -> DataFrame:
             runs.append(gathered(batch.column("runs")))
         if not runs:
             return
-        codes, steps, (places, others), texts, runs = np.concatenate(codes), np.concatenate(steps), np.concatenate(unmet, axis=1), np.concatenate(texts), np.concatenate(runs)
+        codes, steps, (places, others) = np.concatenate(codes), np.concatenate(steps), np.concatenate(unmet, axis=1)
         order, by_place = np.argsort(codes), np.argsort(places)
         codes, steps, places, others = codes[order], steps[order], places[by_place], others[by_place].view(np.float64)
+        while runs:
+            rows, asked = texts.pop(), runs.pop()
+            for start in range(0, len(asked), CHUNK):
+                yield add_steps(rows[start : start + CHUNK], asked[start : start + CHUNK], codes, steps, places, others)
+
+    def add_steps(texts: np.ndarray, runs: np.ndarray, codes: np.ndarray, steps: np.ndarray, places: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
         added = np.zeros(len(runs))
         for length in range(SHORT + 1, DEPTH + 1) if len(places) else ():
             code = length << 56 | low(runs, length + 1)
@@ -484,7 +490,7 @@ def look_up(needed: DataFrame, model: Model) -> DataFrame:
             met = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
             added += np.where(codes[met] == code, steps[met], np.where(places[at] == code & ~255, others[at], 0))
         rows, at = np.unique(texts, return_inverse=True)
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, added, len(rows)))], ["row", "score"])
+        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, added, len(rows)))], ["row", "score"])
 
     both = needed.unionByName(model.rest.select("part", "length", "context", "next", "steps"), allowMissingColumns=True)
     return map_arrow(both.repartition(model.parts, "part"), work, "row long, score double")
