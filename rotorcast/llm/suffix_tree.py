@@ -40,7 +40,7 @@ SHORT = 2
 #: Longer contexts held in memory, at most.
 HELD = 150_000
 #: Text that one part of the tree is grown from, in bytes, and counts gathered in a task before they are sent.
-PART_BYTES, GATHERED = 1 << 24, 1 << 21
+PART_BYTES, GATHERED = 1 << 23, 1 << 20
 #: Words looked up in memory, at most; the others by a join.
 WORDS = 150_000
 #: Text counted at once, in characters (or one text).
