@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from rotorcast.config import FEATURES
 from rotorcast.functions.features import feature_columns, scored_value, stored_value
 from rotorcast.operators.newest import utc_day
+from rotorcast.operators.ranges import running_totals
+
+HOUR_MS = 3_600_000
 
 
 def explode_telemetry(decoded: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def daily_stats(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def reading_gaps(telemetry: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
+def reading_gaps(telemetry: DataFrame, block_ms: int = HOUR_MS) -> DataFrame:
     """Per motor: distinct reading times, first, last and longest silence between readings.
 
     Gaps are found inside bounded time blocks (a window per motor and block),
@@ -135,6 +138,28 @@ def reading_gaps(telemetry: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
     )
 
 
+def hourly_curves(telemetry: DataFrame, hold_ms: int = 6 * HOUR_MS) -> DataFrame:
+    """An even curve for each motor and metric: the mean of the values that hold in each UTC hour.
+
+    A finite value holds until the sensor's next one, but for at most ``hold_ms``, and
+    counts by the time it holds in the hour (``held_ms`` for all of them). Hours without
+    any have no row. ``readings`` counts the values that came in the hour.
+    """
+    v = F.col("value").cast("double")
+    finite = telemetry.where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))).select("motor_id", "metric", "millis", v.alias("value"))
+    until = F.least("next_millis", F.col("millis") + hold_ms)
+    held = running_totals(finite, "millis", (), ("motor_id", "metric")).withColumn("until", until)
+    hours = F.sequence(F.floor(F.col("millis") / HOUR_MS), F.floor((F.col("until") - 1) / HOUR_MS))
+    start = F.col("hour") * HOUR_MS
+    parts = held.withColumn("hour", F.explode(hours)).withColumn("ms", F.least("until", start + HOUR_MS) - F.greatest("millis", start))
+    sums = parts.groupBy("motor_id", "metric", "hour").agg(
+        F.count_if(F.col("millis") >= start).alias("readings"),
+        F.sum("ms").alias("held_ms"),
+        F.sum(F.col("value") * F.col("ms")).alias("_sum"),
+    )
+    return sums.select("motor_id", "metric", F.timestamp_millis(start).alias("hour"), "readings", "held_ms", (F.col("_sum") / F.col("held_ms")).alias("avg_value"))
+
+
 def metric_quantiles(telemetry: DataFrame, names=FEATURES, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p95 and p99 per motor and scored metric (mergeable sketches)."""
     v = F.col("value").cast("double")

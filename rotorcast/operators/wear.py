@@ -37,6 +37,20 @@ def spells(predictions: DataFrame) -> DataFrame:
     return starts.select("state", (F.coalesce("lock", "_end") - F.col("millis")).alias("duration_ms"), F.col("lock").isNotNull().alias("failed"))
 
 
+def until_lock(readings: DataFrame) -> DataFrame:
+    """``readings`` with ``observed_ms``, the time from each until its motor's next one in class 2, itself included.
+
+    NULL where none follows. ``readings`` has ``motor_id``, ``millis`` and ``state``.
+    """
+    ranged = in_ranges(readings, "motor_id", "millis")
+    lock = F.when(F.col("state") == LOCKED, F.col("millis"))
+    later = Window.partitionBy("motor_id").orderBy("range").rowsBetween(1, Window.unboundedFollowing)
+    after = ranged.groupBy("range", "motor_id").agg(F.min(lock).alias("lock")).select("range", "motor_id", F.min("lock").over(later).alias("_lock"))
+    own = Window.partitionBy("range", "motor_id").orderBy("millis").rowsBetween(0, Window.unboundedFollowing)
+    found = ranged.withColumn("_own", F.min(lock).over(own)).join(after, ["range", "motor_id"])
+    return found.select(*readings.columns, (F.coalesce("_own", "_lock") - F.col("millis")).alias("observed_ms"))
+
+
 def survival(durations: DataFrame) -> DataFrame:
     """The share of spells that outlast each duration at which one failed, by ``state``.
 

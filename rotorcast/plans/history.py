@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rotorcast.config import FEATURES, table_path
 from rotorcast.functions.alerts import EVENT_COLUMNS, maintenance_events
+from rotorcast.operators import replay as RP
 from rotorcast.operators import scheduler as S
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.forest import hard_vote, summarise
@@ -40,11 +41,14 @@ def approx_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.metric_quantiles(read_telemetry(spark, tables_dir))
 
 
-def _scored_readings(spark, tables_dir):
-    forest = read_forest(spark, tables_dir)
+def stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored reading as the scorer reads it: a missing metric is 0.0."""
     wide = TL.readings_wide(read_telemetry(spark, tables_dir))
-    filled = wide.select("motor_id", "millis", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in FEATURES])
-    return hard_vote(filled, forest, list(FEATURES))
+    return wide.select("motor_id", "millis", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in FEATURES])
+
+
+def _scored_readings(spark, tables_dir):
+    return hard_vote(stored_readings(spark, tables_dir), read_forest(spark, tables_dir), list(FEATURES))
 
 
 def score_stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +67,26 @@ def maintenance_alerts_from_history(spark: SparkSession, tables_dir: str) -> Dat
     return ev.select("motor_id", "seq", "millis", "state", *EVENT_COLUMNS)
 
 
+def hourly_sensor_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Irregular stored values as an even hourly curve for each sensor."""
+    return TL.hourly_curves(read_telemetry(spark, tables_dir))
+
+
+def alert_sensor_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each sensor showed when an alert was raised, beside the motor's earlier healthy readings."""
+    wide = TL.readings_wide(read_telemetry(spark, tables_dir))
+    known = F.struct(*(F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), F.col(n)).alias(n) for n in FEATURES))
+    read = wide.select("motor_id", "millis", known.alias("known"), *(F.coalesce(n, F.lit(0.0)).alias(n) for n in FEATURES))
+    scored = hard_vote(read, read_forest(spark, tables_dir), list(FEATURES))
+    return RP.sensor_evidence(scored.select("motor_id", "millis", "state", "known.*"))
+
+
+def sensor_outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which alerts a dead sensor would hide or falsely raise, for each of the six."""
+    runs = hard_vote(RP.with_outages(stored_readings(spark, tables_dir)), read_forest(spark, tables_dir), list(FEATURES))
+    return RP.outage_impact(RP.alerts_by_run(runs))
+
+
 def forest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, depth, root split and validity of each tree of the saved forest."""
     nodes = spark.read.schema(MODEL_NODES).parquet(table_path(tables_dir, "model_nodes"))

@@ -8,6 +8,7 @@ under a fresh run folder of ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,9 @@ from rotorcast.operators import training as TR
 from rotorcast.operators import wear
 from rotorcast.operators.forest import hard_vote, load_spark_forest, soft_vote_index, spark_model_nodes
 from rotorcast.operators.newest import utc_day
-from rotorcast.plans.messages import live_features
+from rotorcast.operators.replay import alerts_by_run
+from rotorcast.plans.history import stored_readings
+from rotorcast.plans.messages import live_features, read_forest
 from rotorcast.schemas import TRAINING_TEXT
 from rotorcast.sources.sinks import write_table
 
@@ -84,14 +87,20 @@ def score_core(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFra
     return hard_vote(rows, forest, list(FEATURES))
 
 
-def train_core_state_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the core forest, save it, reload it and score every trained row."""
+def _core_model(spark, tables_dir):
+    """Fit and save the core forest, with refused lines beside it: its path and the rows it was trained on."""
     run = work_dir(spark, "core_model")
     parsed = _parsed(spark, tables_dir)
     write_table(TR.refused_lines(parsed, labels=[float(c) for c in CLASSES]), run + "/quarantine")
     rows = TR.core_training_rows(TR.parsed_rows(parsed)).checkpoint(eager=True)
     fit_and_save_core(spark, rows, run + "/model")
-    scored = score_core(spark, run + "/model", rows)
+    return run + "/model", rows
+
+
+def train_core_state_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the core forest, save it, reload it and score every trained row."""
+    path, rows = _core_model(spark, tables_dir)
+    scored = score_core(spark, path, rows)
     return scored.select(F.col("label").cast("int").alias("label"), F.col("state").alias("prediction"))
 
 
@@ -129,6 +138,77 @@ def cross_validate_forests(spark: SparkSession, tables_dir: str, depths: tuple[i
     return pairs.groupBy("max_depth", "label", "prediction").agg(F.sum("n").alias("n"))
 
 
+def suspect_labels(lines: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
+    """Training lines (``value``) whose label forests trained on other lines do not confirm.
+
+    Lines with equal features share a fold and are judged by one forest, which saw
+    none of them. Returns ``line``, ``label``, ``suggested`` and ``votes``, the number of trees for
+    the suggestion. With fewer than two folds filled, nothing can be judged and no row is returned.
+    """
+    spark = lines.sparkSession
+    parsed = TR.parse_lines(lines)
+    # Adding 0.0 turns -0.0 into 0.0, so that equal features hash alike.
+    fold = F.pmod(F.xxhash64(*(F.col(n) + F.lit(0.0) for n in FEATURES)), F.lit(folds)).alias("fold")
+    rows = TR.core_training_rows(parsed.where("reason IS NULL")).select("line", "label", *FEATURES, fold).checkpoint(eager=True)
+    found = spark.createDataFrame([], "line string, label int, suggested int, votes int")
+    filled = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    run = work_dir(spark, "label_review")
+    for k in filled if len(filled) > 1 else ():
+        fit_and_save_core(spark, rows.where(F.col("fold") != k), f"{run}/fold_{k}", seed=seed, check=False)
+        judged = score_core(spark, f"{run}/fold_{k}", rows.where(F.col("fold") == k))
+        votes = F.greatest(*(f"votes_{c}" for c in CLASSES))
+        found = found.unionByName(judged.select("line", F.col("label").cast("int").alias("label"), F.col("state").alias("suggested"), votes.alias("votes")))
+    return found.where("suggested != label")
+
+
+def suspect_training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training lines whose label is probably wrong, to be corrected before the next training."""
+    return suspect_labels(read_training_text(spark, table_path(tables_dir, "training_text")))
+
+
+def compare_forests(readings: DataFrame, saved: dict, retrained: dict) -> DataFrame:
+    """The alerts that two forests raise over the same ``readings``, each with its own memory, and which of them does."""
+    first = hard_vote(readings, saved, list(FEATURES)).select("motor_id", "millis", *FEATURES, F.col("state").alias("_saved"))
+    both = F.array(F.struct(F.lit(0).alias("run"), F.col("_saved").alias("state")), F.struct(F.lit(1).alias("run"), F.col("state")))
+    scored = hard_vote(first, retrained, list(FEATURES)).select("motor_id", "millis", F.inline(both))
+    flags = (F.array_contains("runs", run).alias(name) for run, name in enumerate(("saved", "retrained")))
+    return alerts_by_run(scored).select("motor_id", "millis", "state", *flags)
+
+
+def retrained_model_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which alerts of the stored history would stay, vanish or appear with a forest trained anew.
+
+    The new forest is saved in a folder of its own; the one in use is only read.
+    """
+    path, _rows = _core_model(spark, tables_dir)
+    return compare_forests(stored_readings(spark, tables_dir), read_forest(spark, tables_dir), load_spark_forest(spark_model_nodes(spark, path)))
+
+
+def fit_time_to_failure(readings: DataFrame, path: str) -> DataFrame:
+    """Fit the time until a motor's next rotor lock to its sensor values by least squares, and save the model at ``path``.
+
+    ``readings`` has ``motor_id``, ``millis``, ``state`` and the features. Those with a
+    feature that is not finite can end the wait of others, but are neither trained on nor returned.
+    ``predicted_ms`` comes from the saved model; without any lock there is no model, and it is NULL.
+    """
+    rows = wear.until_lock(readings).where(TR.finite(FEATURES)).select("motor_id", "millis", *FEATURES, "observed_ms").checkpoint(eager=True)
+    known = rows.where("observed_ms IS NOT NULL")
+    if known.isEmpty():
+        return rows.select("motor_id", "millis", "observed_ms", F.lit(None).cast("double").alias("predicted_ms"))
+    fitted = LinearRegression(labelCol="observed_ms", predictionCol="predicted_ms", solver="normal").fit(TR.assemble(known))
+    fitted.write().save(path)
+    loaded = LinearRegressionModel.load(path)
+    if (loaded.coefficients, loaded.intercept) != (fitted.coefficients, fitted.intercept):
+        raise RuntimeError(f"the model reloaded from {path} differs from the fitted one")
+    return loaded.transform(TR.assemble(rows)).select("motor_id", "millis", "observed_ms", "predicted_ms")
+
+
+def train_time_to_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn from the stored history how sensor values foretell the next rotor lock."""
+    scored = hard_vote(stored_readings(spark, tables_dir), read_forest(spark, tables_dir), list(FEATURES))
+    return fit_time_to_failure(scored.select("motor_id", "millis", "state", *FEATURES), work_dir(spark, "time_to_failure") + "/model")
+
+
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature and UTC day of arrival: how far the live values have moved from the trained ones."""
 

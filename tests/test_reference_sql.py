@@ -27,6 +27,7 @@ JOBS = {
     "reading_gaps": history.reading_gaps,
     "forest_summary": history.forest_summary,
     "telemetry_metric_coverage": history.telemetry_metric_coverage,
+    "hourly_sensor_curves": history.hourly_sensor_curves,
     "score_stored_readings": history.score_stored_readings,
     "duplicate_messages": messages.duplicate_messages,
     "parse_training_rows": models.parse_training_rows,
