@@ -47,6 +47,8 @@ WORDS = 150_000
 COUNTED_CHARS = 1 << 21
 #: The end of a text, as a byte and as a token.
 END = b"\n"
+#: Texts whose looked-up scores are sent together, as a power of two.
+BLOCK_BITS = 10
 #: Bytes scored at once, and words whose bytes are held as numbers (or one text).
 CHUNK, GROUP_WORDS = 1 << 19, 1 << 18
 
@@ -457,7 +459,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def look_up(needed: DataFrame, model: Model) -> DataFrame:
-    """``row`` and ``score``: what the contexts outside the memory add to the texts (``owners``) that hold ``runs``."""
+    """``row`` and ``score``: what the contexts outside the memory add to the texts (``owners``) that hold ``runs``.
+
+    A text may need many parts of the tree. What they add to it is sent in lists, one
+    for each part and block of texts, and summed where the block's lists meet.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, steps, unmet, texts, runs = ([] for _ in range(5))
@@ -489,8 +495,15 @@ def look_up(needed: DataFrame, model: Model) -> DataFrame:
             at = np.minimum(np.searchsorted(places, code & ~255), len(places) - 1)
             met = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
             added += np.where(codes[met] == code, steps[met], np.where(places[at] == code & ~255, others[at], 0))
-        rows, at = np.unique(texts, return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, added, len(rows)))], ["row", "score"])
+        rows, added = total(texts, added)
+        blocks, lists = by_part(rows >> BLOCK_BITS, rows, added)
+        return pa.RecordBatch.from_arrays([pa.array(blocks), *lists], ["block", "rows", "added"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(gathered(batch.column("rows")), gathered(batch.column("added")).view(np.float64)) for batch in batches]
+        if found:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, total(*map(np.concatenate, zip(*found))))], ["row", "score"])
 
     both = needed.unionByName(model.rest.select("part", "length", "context", "next", "steps"), allowMissingColumns=True)
-    return map_arrow(both.repartition(model.parts, "part"), work, "row long, score double")
+    added = map_arrow(both.repartition(model.parts, "part"), work, "block long, rows binary, added binary")
+    return map_arrow(added.repartition(model.parts, "block"), add_up, "row long, score double")
