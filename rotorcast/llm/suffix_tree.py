@@ -20,6 +20,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import compress, repeat
+from math import log10
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -410,19 +413,22 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, for each rare word with its ``texts``, and for each part of the tree that is needed."""
         tree, common = shared.value
-        logs = {w: np.log10((n + 1) / size) for w, n in common.items()}
+        logs = {w: log10((n + 1) / size) for w, n in common.items()}
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for part, texts in text_slices(batch):
                 split = [words_of(t) for t in texts]
                 known, base, rare = [], [], {}
                 for i, words in enumerate(split, row):
-                    found = list(map(logs.get, [*words, END]))
-                    rest = [w for w, x in zip([*words, END], found) if x is None]
-                    known.append(len(found) - len(rest))
-                    base.append(float(sum(x for x in found if x is not None)))
-                    for w in rest:
-                        rare.setdefault(w, []).append(i)
+                    tokens = [*words, END]
+                    # No word has probability 1, so 0 marks those to look up.
+                    found = list(map(logs.get, tokens, repeat(0.0)))
+                    unmet = found.count(0.0)
+                    known.append(len(found) - unmet)
+                    base.append(float(sum(found)))
+                    if unmet:
+                        for w in compress(tokens, map(not_, found)):
+                            rare.setdefault(w, []).append(i)
                 walked, begin = [tree.walk([])], row
                 for group in in_groups(split):
                     scores, owners, runs = tree.walk(group)
