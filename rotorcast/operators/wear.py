@@ -20,16 +20,17 @@ def spells(predictions: DataFrame) -> DataFrame:
     """
     ranged = in_ranges(predictions.where("millis IS NOT NULL").select("motor_id", "millis", "seq", "state"), "motor_id", "millis", "seq")
     lock = F.when(F.col("state") == LOCKED, F.col("millis"))
-    own = Window.partitionBy("range", "motor_id").orderBy("millis", "seq")
-    each = ranged.withColumn("before", F.lag("state").over(own)).withColumn("lock", F.min(lock).over(own.rowsBetween(1, Window.unboundedFollowing)))
+    # Backwards in time, the next lock is a running minimum; looking ahead from each row would read all later rows again.
+    back = Window.partitionBy("range", "motor_id").orderBy(F.desc("millis"), F.desc("seq"))
+    each = ranged.withColumn("before", F.lead("state").over(back)).withColumn("lock", F.min(lock).over(back))
 
     ends = ranged.groupBy("range", "motor_id").agg(F.max_by("state", F.struct("millis", "seq")).alias("last"), F.min(lock).alias("lock"), F.max("millis").alias("end"))
-    order = Window.partitionBy("motor_id").orderBy("range")
+    order = Window.partitionBy("motor_id").orderBy(F.desc("range"))
     around = ends.select(
         "range",
         "motor_id",
-        F.lag("last").over(order).alias("_before"),
-        F.min("lock").over(order.rowsBetween(1, Window.unboundedFollowing)).alias("_lock"),
+        F.lead("last").over(order).alias("_before"),
+        F.min("lock").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_lock"),
         F.max("end").over(Window.partitionBy("motor_id")).alias("_end"),
     )
     known = each.join(around, ["range", "motor_id"]).withColumn("before", F.coalesce("before", "_before")).withColumn("lock", F.coalesce("lock", "_lock"))

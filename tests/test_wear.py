@@ -52,6 +52,17 @@ def test_survival_equals_a_plain_estimate(spark, tables):
     assert got and {(r.state, r.duration_ms): (r.failures, r.at_risk, r.survival) for r in got} == plain_survival(stored)
 
 
+def looks_ahead(frame) -> bool:
+    """Whether a window reads all later rows again for each row; one value for a whole group is no such window."""
+    plan = frame._jdf.queryExecution().toString().lower()
+    return "unboundedfollowing" in plan.replace("unboundedpreceding$(), unboundedfollowing$()", "")
+
+
+def test_spells_never_read_later_predictions_again(spark):
+    found = wear.spells(spark.createDataFrame([("a", 1, 1, 0), ("a", 2, 2, 2)], "motor_id string, millis long, seq long, state int"))
+    assert not looks_ahead(found)
+
+
 def test_open_windows_equal_a_plain_sweep(spark, tables):
     windows = [(r.start, r.end, r.state) for r in maintenance.maintenance_events(spark, tables).where("millis IS NOT NULL").collect()]
     borders = sorted({t for start, end, _ in windows for t in (start, end)})
