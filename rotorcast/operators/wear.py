@@ -45,10 +45,11 @@ def until_lock(readings: DataFrame) -> DataFrame:
     """
     ranged = in_ranges(readings, "motor_id", "millis")
     lock = F.when(F.col("state") == LOCKED, F.col("millis"))
-    later = Window.partitionBy("motor_id").orderBy("range").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("motor_id").orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     after = ranged.groupBy("range", "motor_id").agg(F.min(lock).alias("lock")).select("range", "motor_id", F.min("lock").over(later).alias("_lock"))
-    own = Window.partitionBy("range", "motor_id").orderBy("millis").rowsBetween(0, Window.unboundedFollowing)
-    found = ranged.withColumn("_own", F.min(lock).over(own)).join(after, ["range", "motor_id"])
+    # As in spells, a running minimum backwards in time.
+    back = Window.partitionBy("range", "motor_id").orderBy(F.desc("millis"))
+    found = ranged.withColumn("_own", F.min(lock).over(back)).join(after, ["range", "motor_id"])
     return found.select(*readings.columns, (F.coalesce("_own", "_lock") - F.col("millis")).alias("observed_ms"))
 
 

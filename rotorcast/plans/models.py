@@ -206,7 +206,10 @@ def fit_time_to_failure(readings: DataFrame, path: str) -> DataFrame:
 def train_time_to_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn from the stored history how sensor values foretell the next rotor lock."""
     scored = hard_vote(stored_readings(spark, tables_dir), read_forest(spark, tables_dir), list(FEATURES))
-    return fit_time_to_failure(scored.select("motor_id", "millis", "state", *FEATURES), work_dir(spark, "time_to_failure") + "/model")
+    run = work_dir(spark, "time_to_failure")
+    # Sorting into ranges reads the readings twice; stored, they are scored once.
+    readings = write_table(scored.select("motor_id", "millis", "state", *FEATURES), run + "/readings")
+    return fit_time_to_failure(readings, run + "/model")
 
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

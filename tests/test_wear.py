@@ -63,6 +63,13 @@ def test_spells_never_read_later_predictions_again(spark):
     assert not looks_ahead(found)
 
 
+def test_waits_for_a_lock_never_read_later_readings_again(spark):
+    rows = [("a", 1, 0), ("a", 4, 2), ("a", 5, 1), ("a", 9, 2), ("a", 12, 0), ("b", 3, 1)]
+    found = wear.until_lock(spark.createDataFrame(rows, "motor_id string, millis long, state int"))
+    assert not looks_ahead(found)
+    assert {(r.motor_id, r.millis): r.observed_ms for r in found.collect()} == {("a", 1): 3, ("a", 4): 0, ("a", 5): 4, ("a", 9): 0, ("a", 12): None, ("b", 3): None}
+
+
 def test_open_windows_equal_a_plain_sweep(spark, tables):
     windows = [(r.start, r.end, r.state) for r in maintenance.maintenance_events(spark, tables).where("millis IS NOT NULL").collect()]
     borders = sorted({t for start, end, _ in windows for t in (start, end)})
