@@ -56,21 +56,23 @@ def stored_vs_scored(decoded: DataFrame, names=FEATURES) -> DataFrame:
     return out.where(F.col("shadowed") | F.col("stored_value").isNull() | differs)
 
 
-def metric_profile(decoded: DataFrame, names=FEATURES) -> DataFrame:
+def metric_profile(decoded: DataFrame, names=FEATURES, partitions: int | None = None) -> DataFrame:
     """Per (metric name, type): entries, messages holding one, distinct motors, scored.
 
-    Copies of a message are removed on the exploded (name, type) rows, which
-    are far smaller than the payloads. Partitioning by message once lets the
-    copy removal and the per-message count share one exchange.
+    Copies of a message are removed while it is one row, with the sorted names and
+    types of its entries; ``partitions`` is the number of tasks that share these rows.
+    Each message marks the first of its equal entries, so that all later counts are
+    per metric and motor and no task holds the entries of its messages.
     """
-    ex = decoded.select("partition", "seq", "motor_id", F.posexplode("payload.metric").alias("pos", "m"))
-    ex = ex.select("partition", "seq", "pos", "motor_id", F.col("m.name").alias("metric"), F.col("m.type").alias("type"))
-    ex = ex.repartition("partition", "seq").distinct()
-    per_msg = ex.groupBy("metric", "type", "partition", "seq", "motor_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_msg.groupBy("metric", "type").agg(
-        F.sum("n").alias("entries"),
-        F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("motor_id").alias("motors"),
+    entries = F.transform("payload.metric", lambda m: F.struct(m["name"].alias("metric"), m["type"].alias("type")))
+    own = decoded.select("partition", "seq", "motor_id", F.sort_array(entries).alias("entries"))
+    own = own.repartition(*([partitions] if partitions else []), "partition", "seq").distinct()
+    marked = F.transform("entries", lambda m, i: F.struct(m["metric"].alias("metric"), m["type"].alias("type"), (~m.eqNullSafe(F.get("entries", i - 1))).alias("first")))
+    per_motor = own.select("motor_id", F.inline(marked)).groupBy("metric", "type", "motor_id").agg(F.count(F.lit(1)).alias("entries"), F.count_if("first").alias("messages"))
+    return per_motor.groupBy("metric", "type").agg(
+        F.sum("entries").alias("entries"),
+        F.sum("messages").alias("messages"),
+        F.count("motor_id").alias("motors"),
     ).withColumn("scored", F.coalesce(F.col("metric").isin(*names), F.lit(False)))
 
 

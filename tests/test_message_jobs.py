@@ -15,8 +15,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rotorcast.functions import codec
+from rotorcast.operators import telemetry as TL
 from rotorcast.plans import messages as M
 from tests.compare import assert_same
 
@@ -151,3 +153,13 @@ def test_telemetry_key_rejects(spark, log):
                     CASE WHEN motor_id IS NULL OR ts IS NULL THEN 'null_key' WHEN in_table THEN 'already_stored' ELSE 'repeated_key' END AS reason
              FROM k WHERE motor_id IS NULL OR ts IS NULL OR in_table OR rn > 1"""
     assert_same(M.telemetry_key_rejects(spark, tables).select("partition", "seq", "pos", "reason"), con, sql)
+
+
+def test_metric_profile_shuffles_one_row_per_message(spark):
+    rows = [(0, 1, "a", ["speed", "speed", "x"]), (0, 1, "a", ["speed", "speed", "x"]), (0, 2, None, ["x", None]), (1, 2, "b", ["speed"]), (1, 3, "b", [])]
+    sent = spark.createDataFrame(rows, "partition int, seq long, motor_id string, names array<string>")
+    metrics = F.transform("names", lambda n: F.struct(n.alias("name"), F.lit("DOUBLE").alias("type")))
+    found = TL.metric_profile(sent.select("partition", "seq", "motor_id", F.struct(metrics.alias("metric")).alias("payload")))
+    assert {r.metric: (r.entries, r.messages, r.motors, r.scored) for r in found.collect()} == {"speed": (3, 2, 2, True), "x": (2, 2, 1, False), None: (1, 1, 0, False)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("RepartitionByExpression")
