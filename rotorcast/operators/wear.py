@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorcast.config import work_dir
 from rotorcast.operators.ranges import in_ranges, running_totals
+from rotorcast.sources.sinks import write_table
 
 #: The class that ends a spell: the rotor is locked.
 LOCKED = 2
@@ -90,16 +92,17 @@ def drift(trained: DataFrame, live: DataFrame) -> DataFrame:
 
     ``trained`` has ``feature`` and ``value``, ``live`` also a ``day``; NaN and NULL are
     left out. Returns ``feature``, ``day``, the numbers of values (``trained``,
-    ``live``) and ``distance``. Equal values are one row before any are sorted. The
+    ``live``) and ``distance``. Equal values are one row before any are sorted; those
+    of ``live`` are stored, so that it is read only once. The
     difference is greatest at a live value or just below one, so the trained values
     need not be repeated for each day.
     """
     known, seen = (d.where(F.col("value").isNotNull() & ~F.isnan("value")) for d in (trained, live))
-    days = seen.groupBy("feature", "day", "value").agg(F.count("*").alias("n"))
+    days = write_table(seen.groupBy("feature", "day", "value").agg(F.count("*").alias("n")), work_dir(live.sparkSession, "drift") + "/live")
     both = known.select("feature", "value", F.lit(1).alias("t")).unionByName(days.select("feature", "value", F.lit(0).alias("t")))
     axis = running_totals(both.groupBy("feature", "value").agg(F.sum("t").alias("t")), "value", ["t"], ["feature"]).select("feature", "value", "t", "upto_t")
     totals = known.groupBy("feature").agg(F.count("*").alias("trained"))
-    live_totals = seen.groupBy("feature", "day").agg(F.count("*").alias("live"))
+    live_totals = days.groupBy("feature", "day").agg(F.sum("n").alias("live"))
     met = running_totals(days, "value", ["n"], ["feature", "day"]).join(axis, ["feature", "value"]).join(totals, "feature").join(live_totals, ["feature", "day"])
     at = F.abs(F.col("upto_t") / F.col("trained") - F.col("upto_n") / F.col("live"))
     below = F.abs((F.col("upto_t") - F.col("t")) / F.col("trained") - (F.col("upto_n") - F.col("n")) / F.col("live"))

@@ -103,6 +103,19 @@ def test_drift_is_the_greatest_difference_of_shares(spark):
     assert {r.day: (r.trained, r.live, r.distance) for r in got} == want
 
 
+def test_drift_reads_live_values_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    rows = [("f", i % 3, float(i)) for i in range(60)]
+    live = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(count), "feature string, day int, value double")
+    assert wear.drift(live.sparkSession.createDataFrame([("f", 1.0)], "feature string, value double"), live).count() == 3
+    assert read.value == len(rows)
+
+
 def test_drift_of_stored_messages(spark, tables_small):
     got = models.feature_drift(spark, tables_small).collect()
     n = models.core_training_rows(spark, tables_small).count()
