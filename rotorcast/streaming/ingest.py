@@ -26,7 +26,7 @@ from rotorcast.config import table_path, work_dir
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.decode import decode_payloads
 from rotorcast.schemas import MESSAGES, TELEMETRY
-from rotorcast.sources.sinks import insert_new
+from rotorcast.sources.sinks import insert_new, write_table
 from rotorcast.sources.telemetry_table import COLUMNS, KEY, REJECT_COLUMNS, create_telemetry_table
 from rotorcast.streaming.common import exists, read_stream, run_to_end, touch
 
@@ -72,24 +72,27 @@ def _stage(spark: SparkSession, run: IngestRun, batch: DataFrame, stage: str) ->
     msgs = batch.distinct().select(
         "partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value"
     )
-    decoded = decode_payloads(msgs, keep_value=True, shuffled=True).checkpoint(eager=True)
+    decoded = decode_payloads(msgs, keep_value=True, shuffled=True)
+    # Stored in columns, and raw bytes only where they are needed again: for the quarantine.
+    kept = decoded.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
+    decoded = write_table(kept, stage + "/decoded", mode="overwrite")
     errors = decoded.where(F.col("error").isNotNull()).select("partition", "seq", "motor_id", "value", "error")
     errors.write.mode("overwrite").parquet(stage + "/errors")
-    rows = TL.explode_telemetry(decoded.where(F.col("error").isNull()))
-    rng = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    lo, hi = (rng["lo"], rng["hi"]) if rng is not None and rng["lo"] is not None else (0, -1)
+    good = decoded.where(F.col("error").isNull())
+    t = F.col("payload.timestamp")
+    rng = good.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.min(t).alias("t_lo"), F.max(t).alias("t_hi")).first()
+    lo, hi = (rng["lo"], rng["hi"]) if rng["lo"] is not None else (0, -1)
     prov = _read_or_empty(spark, run.provenance, _PROV_SCHEMA)
     rej = _read_or_empty(spark, run.rejects, _REJECT_SCHEMA)
     seen = (
         prov.where(F.col("seq").between(lo, hi)).select(*ROW_ID)
         .unionByName(rej.where(F.col("seq").between(lo, hi)).select(*ROW_ID))
     )
-    rows = rows.join(seen, ROW_ID, "left_anti").checkpoint(eager=True)
+    rows = TL.explode_telemetry(good).join(seen, ROW_ID, "left_anti")
     null_key = F.col("motor_id").isNull() | F.col("millis").isNull() | F.col("metric").isNull()
     keyed = rows.where(~null_key)
     # Stored keys are looked up only inside the batch's time range.
-    t = keyed.agg(F.min("millis").alias("lo"), F.max("millis").alias("hi")).first()
-    t_lo, t_hi = (t["lo"], t["hi"]) if t is not None and t["lo"] is not None else (0, -1)
+    t_lo, t_hi = (rng["t_lo"], rng["t_hi"]) if rng["t_lo"] is not None else (0, -1)
     in_range = F.col("millis").between(t_lo, t_hi)
     table_keys = spark.table(run.table).where(in_range).select(*KEY).distinct().withColumn("_in_table", F.lit(True))
     stream_keys = prov.where(in_range).select(*KEY).distinct().withColumn("_by_stream", F.lit(True))

@@ -204,3 +204,21 @@ def test_alert_stream_keeps_what_it_cannot_decode(spark, tables, tmp_path):
     got = spark.read.parquet(str(tmp_path / "quarantine")).select("partition", "seq", "motor_id", "value", "error").collect()
     want = decode_errors(spark, tables).select("partition", "seq", "motor_id", "value", "error").collect()
     assert got and sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_staged_messages_keep_only_undecodable_bytes(spark, tables_small):
+    run = ingest.run_ingest(spark, tables_small)
+    staged = spark.read.parquet(run.root + "/staging/epoch=0/decoded")
+    kept = staged.where("value IS NOT NULL")
+    assert staged.count() > kept.count() > 0
+    assert kept.where("error IS NULL").count() == 0
+    assert kept.count() == spark.read.parquet(run.quarantine).where("value IS NOT NULL").count()
+
+
+def test_a_replayed_epoch_repeats_nothing(spark, tables_small):
+    run = ingest.run_ingest(spark, tables_small)
+    paths = (run.rejects, run.provenance, run.quarantine)
+    before = [spark.table(run.table).count(), *(spark.read.parquet(p).count() for p in paths)]
+    log = spark.read.schema(MESSAGES).parquet(tables_small + "/messages.parquet")
+    ingest.ingest_batch_writer(run)(log, 0)
+    assert [spark.table(run.table).count(), *(spark.read.parquet(p).count() for p in paths)] == before
