@@ -6,9 +6,9 @@ Each micro-batch is handled by ``foreachBatch`` in three steps:
    are skipped, payloads are decoded, metrics exploded and every row
    classified against the table; the result is written to a per-epoch staging
    folder (reused as is when the epoch is replayed);
-2. *apply*: accepted rows are inserted (only keys still absent, so a replay
-   inserts nothing twice), and the decode quarantine, the rejects and the
-   stream's provenance (which rows it inserted) are appended idempotently;
+2. *apply*: accepted rows are inserted, and the decode quarantine, the rejects
+   and the stream's provenance (which rows it inserted) are appended; when an
+   epoch is replayed, only what is still absent, so that nothing comes twice;
 3. *commit*: Spark records the epoch in the checkpoint.
 
 Stored rows are never updated. A key first stored by an earlier batch of the
@@ -114,12 +114,20 @@ def _stage(spark: SparkSession, run: IngestRun, batch: DataFrame, stage: str) ->
     touch(spark, stage + "/_STAGED")
 
 
-def _apply(spark: SparkSession, run: IngestRun, stage: str) -> None:
+def _apply(spark: SparkSession, run: IngestRun, stage: str, replayed: bool) -> None:
     errors = spark.read.schema(_QUARANTINE_SCHEMA).parquet(stage + "/errors")
     insert_new(errors, run.quarantine, ["partition", "seq"], range_col="seq")
     classified = spark.read.schema(_REJECT_SCHEMA).parquet(stage + "/classified")
-    insert_new(classified.where(F.col("reason").isNotNull()), run.rejects, ROW_ID, range_col="seq")
+    rejected = classified.where(F.col("reason").isNotNull())
     accepted = classified.where(F.col("reason").isNull())
+    if not replayed:
+        # Just compared with the table and with all earlier rows of the stream.
+        rejected.write.mode("append").parquet(run.rejects)
+        accepted.select(*COLUMNS).write.insertInto(run.table)
+        spark.catalog.refreshTable(run.table)
+        accepted.select(*ROW_ID, *KEY).write.mode("append").parquet(run.provenance)
+        return
+    insert_new(rejected, run.rejects, ROW_ID, range_col="seq")
     t = accepted.agg(F.min("millis").alias("lo"), F.max("millis").alias("hi")).first()
     if t is not None and t["lo"] is not None:
         have = spark.table(run.table).where(F.col("millis").between(t["lo"], t["hi"])).select(*KEY)
@@ -134,9 +142,10 @@ def ingest_batch_writer(run: IngestRun):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         stage = f"{run.root}/staging/epoch={epoch_id}"
-        if not exists(spark, stage + "/_STAGED"):
+        replayed = exists(spark, stage + "/_STAGED")
+        if not replayed:
             _stage(spark, run, batch, stage)
-        _apply(spark, run, stage)
+        _apply(spark, run, stage, replayed)
 
     return write
 

@@ -222,3 +222,11 @@ def test_a_replayed_epoch_repeats_nothing(spark, tables_small):
     log = spark.read.schema(MESSAGES).parquet(tables_small + "/messages.parquet")
     ingest.ingest_batch_writer(run)(log, 0)
     assert [spark.table(run.table).count(), *(spark.read.parquet(p).count() for p in paths)] == before
+
+
+def test_a_new_batch_is_looked_up_once(spark, tables_small, monkeypatch):
+    inserted = []
+    insert = ingest.insert_new
+    monkeypatch.setattr(ingest, "insert_new", lambda rows, path, *a, **k: inserted.append(path) or insert(rows, path, *a, **k))
+    run = ingest.run_ingest(spark, tables_small)
+    assert inserted == [run.quarantine]
