@@ -10,6 +10,8 @@ decoded struct.
 
 from __future__ import annotations
 
+from itertools import accumulate, chain
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,10 +122,33 @@ def _payload_columns(values):
     return payload, pa.array(errors, type=pa.string())
 
 
-def _decode_fn(value_col: str, keep_value: bool):
+def _reading_columns(values, slots):
+    """Like ``_payload_columns``, with only the timestamp and the metrics' name, type and ``slots``."""
+    from rotorcast.functions.codec import decode
+
+    decoded = [decode(raw) for raw in values]
+    times = [msg.timestamp if msg is not None and msg.HasField("timestamp") else None for msg, _err in decoded]
+    entries = [list(msg.metric) if msg is not None else [] for msg, _err in decoded]
+    ends = list(accumulate(map(len, entries), initial=0))
+    entries = list(chain.from_iterable(entries))
+    names = pa.array(METRIC_TYPES, type=pa.string())
+    children = [_texts([m.name for m in entries]), names.take(pa.array([m.type for m in entries], type=pa.int32()))]
+    for slot in slots:
+        kind = _METRIC_ARROW.field(slot).type
+        found = [getattr(m, slot) if m.HasField(slot) else None for m in entries]
+        children.append(_texts(found) if kind == pa.string() else pa.array(found, type=kind))
+    metrics = pa.StructArray.from_arrays(children, fields=[_METRIC_ARROW.field(k) for k in ("name", "type", *slots)])
+    failed = pa.array([msg is None for msg, _err in decoded], type=pa.bool_())
+    lists = pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), metrics, mask=failed)
+    payload = pa.StructArray.from_arrays([pa.array(times, type=pa.int64()), lists], names=["timestamp", "metric"], mask=failed)
+    return payload, pa.array([err for _msg, err in decoded], type=pa.string())
+
+
+def _decode_fn(value_col: str, keep_value: bool, slots: tuple[str, ...] | None):
     def run(batches):
         for rb in batches:
-            payload, errors = _payload_columns(rb.column(value_col).to_pylist())
+            values = rb.column(value_col).to_pylist()
+            payload, errors = _payload_columns(values) if slots is None else _reading_columns(values, slots)
             names, cols = [], []
             for name in rb.schema.names:
                 if name == value_col and not keep_value:
@@ -155,8 +180,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _reading_type(slots: tuple[str, ...]) -> T.StructType:
+    entry = PAYLOAD_TYPE["metric"].dataType.elementType
+    kept = T.StructType([entry[k] for k in ("name", "type", *slots)])
+    return T.StructType([PAYLOAD_TYPE["timestamp"], T.StructField("metric", T.ArrayType(kept))])
+
+
 def decode_payloads(
-    df: DataFrame, value_col: str = "value", keep_value: bool = False, on_error: str = "keep", shuffled: bool = False
+    df: DataFrame,
+    value_col: str = "value",
+    keep_value: bool = False,
+    on_error: str = "keep",
+    shuffled: bool = False,
+    slots: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Decode ``value_col`` into ``payload`` (struct) and ``error`` (string).
 
@@ -165,15 +201,17 @@ def decode_payloads(
     ``"fail"`` raises on the first undecodable message. Select only the columns
     the caller needs before decoding: the Arrow pass is opaque to column pruning.
     ``shuffled`` says that the rows come from a shuffle, which has spread them.
+    With ``slots``, ``payload`` has only the timestamp and the metrics with their name,
+    type and these value slots: less to build and to move when nothing else is read.
     """
     ship_package(df.sparkSession)
     df = df if shuffled else spread(df)
     out_fields = [f for f in df.schema.fields if keep_value or f.name != value_col]
     schema = T.StructType(
         out_fields
-        + [T.StructField("payload", PAYLOAD_TYPE), T.StructField("error", T.StringType())]
+        + [T.StructField("payload", PAYLOAD_TYPE if slots is None else _reading_type(slots)), T.StructField("error", T.StringType())]
     )
-    out = df.mapInArrow(_decode_fn(value_col, keep_value), schema)
+    out = df.mapInArrow(_decode_fn(value_col, keep_value, slots), schema)
     if on_error == "drop":
         out = out.where(F.col("error").isNull())
     elif on_error == "fail":

@@ -42,7 +42,7 @@ def create_telemetry_table(
         source = spark.createDataFrame([], "millis bigint, motor_id string, metric string, value float")
     (
         source.select(*COLUMNS)
-        .repartition(buckets, "motor_id", "metric")
+        .repartition("motor_id", "metric")
         .write.format("parquet")
         .bucketBy(buckets, "motor_id", "metric")
         .sortBy("motor_id", "metric", "millis")

@@ -58,7 +58,8 @@ class IngestRun:
 def _read_or_empty(spark, path, schema):
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    # The filter tells the optimizer that there are no rows, so that joins with them cost nothing.
+    return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 _PROV_SCHEMA = "partition int, seq bigint, pos int, motor_id string, metric string, millis bigint"
@@ -67,12 +68,37 @@ _REJECT_SCHEMA = (
 )
 _QUARANTINE_SCHEMA = "partition int, seq bigint, motor_id string, value binary, error string"
 
+# Where a key comes from, in the order in which it counts.
+_BY_STREAM, _IN_TABLE, _NEW = 0, 1, 2
+
+
+def _classify(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each new row with the reason why it is refused, or NULL.
+
+    New rows and ``stored`` keys meet in one shuffle and one sort, where the stored
+    ones come first. A number for motor and metric leads the sort: it is quick to
+    compare, and leaves each sensor's rows in order for the insert's own sort.
+    """
+    null_key = F.col("motor_id").isNull() | F.col("millis").isNull() | F.col("metric").isNull()
+    every = rows.withColumn("_from", F.lit(_NEW)).unionByName(stored, allowMissingColumns=True)
+    # Rows without a whole key don't meet others; their seq spreads them.
+    every = every.withColumns({"_alone": F.when(null_key, F.col("seq")), "_sensor": F.xxhash64("motor_id", "metric")})
+    order = Window.partitionBy("_sensor", "millis", "motor_id", "metric", "_alone").orderBy("_from", "seq", "pos", "partition")
+    first = F.first("_from").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reason = (
+        F.when(null_key, F.lit("null_key"))
+        .when(F.col("_first") == _IN_TABLE, F.lit("already_stored"))
+        .when((F.col("_first") == _BY_STREAM) | (F.col("_rn") > 1), F.lit("repeated_key"))
+    )
+    every = every.withColumns({"_first": first, "_rn": F.row_number().over(order)}).where(F.col("_from") == _NEW)
+    return every.withColumn("reason", reason).select(*REJECT_COLUMNS)
+
 
 def _stage(spark: SparkSession, run: IngestRun, batch: DataFrame, stage: str) -> None:
     msgs = batch.distinct().select(
         "partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value"
     )
-    decoded = decode_payloads(msgs, keep_value=True, shuffled=True)
+    decoded = decode_payloads(msgs, keep_value=True, shuffled=True, slots=("double_value", "float_value"))
     # Stored in columns, and raw bytes only where they are needed again: for the quarantine.
     kept = decoded.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
     decoded = write_table(kept, stage + "/decoded", mode="overwrite")
@@ -84,33 +110,17 @@ def _stage(spark: SparkSession, run: IngestRun, batch: DataFrame, stage: str) ->
     lo, hi = (rng["lo"], rng["hi"]) if rng["lo"] is not None else (0, -1)
     prov = _read_or_empty(spark, run.provenance, _PROV_SCHEMA)
     rej = _read_or_empty(spark, run.rejects, _REJECT_SCHEMA)
-    seen = (
-        prov.where(F.col("seq").between(lo, hi)).select(*ROW_ID)
-        .unionByName(rej.where(F.col("seq").between(lo, hi)).select(*ROW_ID))
-    )
-    rows = TL.explode_telemetry(good).join(seen, ROW_ID, "left_anti")
-    null_key = F.col("motor_id").isNull() | F.col("millis").isNull() | F.col("metric").isNull()
-    keyed = rows.where(~null_key)
+    # All rows of a message came with the same batch.
+    same_seq = F.col("seq").between(lo, hi)
+    seen = prov.where(same_seq).select("partition", "seq").unionByName(rej.where(same_seq).select("partition", "seq"))
+    rows = TL.explode_telemetry(good.join(seen, ["partition", "seq"], "left_anti"))
     # Stored keys are looked up only inside the batch's time range.
     t_lo, t_hi = (rng["t_lo"], rng["t_hi"]) if rng["t_lo"] is not None else (0, -1)
     in_range = F.col("millis").between(t_lo, t_hi)
-    table_keys = spark.table(run.table).where(in_range).select(*KEY).distinct().withColumn("_in_table", F.lit(True))
-    stream_keys = prov.where(in_range).select(*KEY).distinct().withColumn("_by_stream", F.lit(True))
-    first = Window.partitionBy(*KEY).orderBy("seq", "pos", "partition")
-    keyed = (
-        keyed.join(table_keys, KEY, "left")
-        .join(stream_keys, KEY, "left")
-        .withColumn("_rn", F.row_number().over(first))
-        .withColumn(
-            "reason",
-            F.when(F.col("_by_stream"), F.lit("repeated_key"))
-            .when(F.col("_in_table"), F.lit("already_stored"))
-            .when(F.col("_rn") > 1, F.lit("repeated_key")),
-        )
-        .select(*REJECT_COLUMNS)
+    stored = prov.where(in_range).select(*KEY, F.lit(_BY_STREAM).alias("_from")).unionByName(
+        spark.table(run.table).where(in_range).select(*KEY, F.lit(_IN_TABLE).alias("_from"))
     )
-    nulls = rows.where(null_key).withColumn("reason", F.lit("null_key")).select(*REJECT_COLUMNS)
-    keyed.unionByName(nulls).write.mode("overwrite").parquet(stage + "/classified")
+    _classify(rows, stored).write.mode("overwrite").parquet(stage + "/classified")
     touch(spark, stage + "/_STAGED")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rotorcast.config import work_dir
 from rotorcast.operators import scheduler as S
 from rotorcast.operators import telemetry as TL
+from rotorcast.operators.decode import decode_payloads
 from rotorcast.schemas import MESSAGES, STATE_PREDICTIONS
 from rotorcast.sources.messages import decoded_messages
 from rotorcast.sources.telemetry_table import append_telemetry as keyed_append
@@ -230,3 +231,45 @@ def test_a_new_batch_is_looked_up_once(spark, tables_small, monkeypatch):
     monkeypatch.setattr(ingest, "insert_new", lambda rows, path, *a, **k: inserted.append(path) or insert(rows, path, *a, **k))
     run = ingest.run_ingest(spark, tables_small)
     assert inserted == [run.quarantine]
+
+
+def test_staged_messages_hold_only_what_is_stored(spark, tables_small):
+    run = ingest.run_ingest(spark, tables_small)
+    payload = spark.read.parquet(run.root + "/staging/epoch=0/decoded").schema["payload"].dataType
+    assert payload.names == ["timestamp", "metric"]
+    assert payload["metric"].dataType.elementType.names == ["name", "type", "double_value", "float_value"]
+
+
+def test_new_rows_meet_stored_keys_in_one_shuffle(spark):
+    new = [
+        (0, 1, 0, "a", 10, "temp", 1.0),  # stored before the job
+        (0, 2, 0, "a", 10, "temp", 2.0),
+        (0, 3, 0, "b", 10, "temp", 3.0),  # stored by an earlier batch, so in the table too
+        (1, 5, 1, "c", 10, "temp", 4.0),
+        (1, 5, 0, "c", 10, "temp", None),  # the first of its key
+        (0, 6, 0, None, 10, "temp", 5.0),
+        (0, 7, 0, None, 10, "temp", 6.0),
+        (0, 8, 0, "a", None, "temp", 7.0),
+    ]
+    rows = spark.createDataFrame(new, "partition int, seq bigint, pos int, motor_id string, millis bigint, metric string, value float")
+    keys = [("a", "temp", 10, 1), ("b", "temp", 10, 1), ("b", "temp", 10, 0), ("d", "temp", 10, 1)]
+    stored = spark.createDataFrame(keys, "motor_id string, metric string, millis bigint, _from int")
+    out = ingest._classify(rows, stored)
+    assert {(r.seq, r.pos): r.reason for r in out.collect()} == {
+        (1, 0): "already_stored", (2, 0): "already_stored", (3, 0): "repeated_key", (5, 0): None,
+        (5, 1): "repeated_key", (6, 0): "null_key", (7, 0): "null_key", (8, 0): "null_key",
+    }
+    assert out.count() == len(new)
+    assert out._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
+
+def test_decoding_some_slots_gives_the_same_values(spark, tables_small):
+    log = spark.read.schema(MESSAGES).parquet(tables_small + "/messages.parquet").select("partition", "offset", "value")
+    slots = ("double_value", "float_value", "string_value")
+    kept = ", ".join(f"'{k}', m.{k}" for k in ("name", "type", *slots))
+    cols = ["partition", "offset", "error", "payload IS NULL AS failed", "payload.timestamp"]
+    whole = decode_payloads(log).selectExpr(*cols, f"transform(payload.metric, m -> named_struct({kept})) AS metric")
+    some = decode_payloads(log, slots=slots).selectExpr(*cols, "payload.metric")
+    assert whole.where("failed").count() > 0
+    assert sorted(map(repr, some.collect())) == sorted(map(repr, whole.collect()))
