@@ -14,9 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rotorcast.config import ship_package
 
 
 @dataclass
@@ -215,6 +219,43 @@ def hard_vote(df: DataFrame, forest: dict, features: list[str], classes=(0, 1, 2
     return lab.selectExpr(*base, f"inline(array({r}))")
 
 
+def _vote_fn(trees: list[tuple], features: list[str], classes: tuple[int, ...]):
+    def run(batches):
+        kinds = np.array(classes, dtype=np.int32)
+        for rb in batches:
+            # A NULL feature reads as NaN: both go right at every split.
+            x = np.column_stack([rb.column(c).cast(pa.float64()).to_numpy(zero_copy_only=False) for c in features])
+            rows = np.arange(rb.num_rows)
+            votes = np.zeros((rb.num_rows, len(kinds)), dtype=np.int32)
+            for feature, threshold, left, right, label, depth in trees:
+                node = np.zeros(rb.num_rows, dtype=np.int32)
+                for _ in range(depth):
+                    node = np.where(x[rows, feature[node]] <= threshold[node], left[node], right[node])
+                votes += label[node][:, None] == kinds
+            found = [*votes.T, kinds[votes.argmax(axis=1)]]
+            names = rb.schema.names + [f"votes_{k}" for k in classes] + ["state"]
+            yield pa.RecordBatch.from_arrays([*rb.columns, *(pa.array(np.ascontiguousarray(v)) for v in found)], names=names)
+
+    return run
+
+
+def hard_vote_batches(df: DataFrame, forest: dict, features: list[str], classes=(0, 1, 2)) -> DataFrame:
+    """The columns of :func:`hard_vote`, found for a whole Arrow batch at a time.
+
+    Each step down a tree is one array operation for all rows of a batch, which takes
+    far less time for each row than SQL's lambda functions. The pass hides the rows'
+    partitioning and needs Python workers, so it suits long logs that are decoded there anyway.
+    """
+    ship_package(df.sparkSession)
+    trees = []
+    for _tid, tree in sorted(forest.items()):
+        (feature, threshold, left, right, nodes), depth = _dense(tree)
+        ints = [np.array(v, dtype=np.int32) for v in (feature, left, right, [int(n.label) for n in nodes])]
+        trees.append((ints[0], np.array(threshold, dtype=np.float64), *ints[1:], depth))
+    added = [T.StructField(name, T.IntegerType()) for name in (*(f"votes_{k}" for k in classes), "state")]
+    return df.mapInArrow(_vote_fn(trees, features, tuple(classes)), T.StructType(df.schema.fields + added))
+
+
 def soft_vote_index(df: DataFrame, forest: dict, features: list[str], n_classes: int) -> DataFrame:
     """Add ``prediction_index``: argmax of the summed normalised leaf class counts.
 

@@ -26,7 +26,7 @@ from rotorcast.functions.alerts import (
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.debounce import FIRE, NEXT, count_col, last_col, scheduled_col
 from rotorcast.operators.decode import decode_payloads
-from rotorcast.operators.forest import hard_vote, load_stored_forest
+from rotorcast.operators.forest import hard_vote_batches, load_stored_forest
 from rotorcast.operators.newest import utc_day
 from rotorcast.plans.maintenance import counts_by_day
 from rotorcast.schemas import MESSAGES, MODEL_NODES, STATE_PREDICTIONS
@@ -249,13 +249,13 @@ def _window_alerts(rows):
 def scored_messages(messages: DataFrame, forest: dict, batch_ms: int = 3000) -> DataFrame:
     """Decoded, keyed messages scored by the forest, with their arrival window."""
     msgs = messages.select("partition", F.col("offset").alias("seq"), F.col("key").alias("motor_id"), "value", "arrived_at")
-    d = decode_payloads(msgs).where(F.col("error").isNull() & F.col("motor_id").isNotNull())
+    d = decode_payloads(msgs, slots=("double_value",)).where(F.col("error").isNull() & F.col("motor_id").isNotNull())
     feats = d.select(
         "motor_id", "seq", F.col("payload.timestamp").alias("millis"),
         F.floor(F.unix_millis("arrived_at") / F.lit(batch_ms)).cast("long").alias("w"),
         *TL.feature_columns_of("payload"),
     )
-    scored = hard_vote(feats, forest, list(FEATURES))
+    scored = hard_vote_batches(feats, forest, list(FEATURES))
     return scored.select("motor_id", "seq", "millis", "w", F.coalesce(F.col("millis"), F.lit(0)).alias("t"), "state")
 
 

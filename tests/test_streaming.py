@@ -10,6 +10,7 @@ from rotorcast.config import work_dir
 from rotorcast.operators import scheduler as S
 from rotorcast.operators import telemetry as TL
 from rotorcast.operators.decode import decode_payloads
+from rotorcast.operators.forest import Node, hard_vote, hard_vote_batches
 from rotorcast.schemas import MESSAGES, STATE_PREDICTIONS
 from rotorcast.sources.messages import decoded_messages
 from rotorcast.sources.telemetry_table import append_telemetry as keyed_append
@@ -263,6 +264,16 @@ def test_new_rows_meet_stored_keys_in_one_shuffle(spark):
     assert out._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
 
 
+def test_alert_branch_decodes_only_what_it_scores(spark, tables_small, monkeypatch):
+    decoded = []
+    decode = alerting.decode_payloads
+    monkeypatch.setattr(alerting, "decode_payloads", lambda *a, **k: decoded.append(decode(*a, **k)) or decoded[-1])
+    leaf = {"__root__": 1, 1: Node(True, None, None, None, None, 0.0)}
+    alerting.scored_messages(spark.read.schema(MESSAGES).parquet(tables_small + "/messages.parquet"), {0: leaf})
+    payload = decoded[0].schema["payload"].dataType
+    assert payload.names == ["timestamp", "metric"]
+    assert payload["metric"].dataType.elementType.names == ["name", "type", "double_value"]
+
 
 def test_decoding_some_slots_gives_the_same_values(spark, tables_small):
     log = spark.read.schema(MESSAGES).parquet(tables_small + "/messages.parquet").select("partition", "offset", "value")
@@ -273,3 +284,15 @@ def test_decoding_some_slots_gives_the_same_values(spark, tables_small):
     some = decode_payloads(log, slots=slots).selectExpr(*cols, "payload.metric")
     assert whole.where("failed").count() > 0
     assert sorted(map(repr, some.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_votes_for_whole_batches_equal_those_for_rows(spark):
+    def tree(label, feature, threshold):
+        return {"__root__": 1, 1: Node(False, feature, threshold, 2, 3, 0.0), 2: Node(True, None, None, None, None, 0.0), 3: Node(True, None, None, None, None, label)}
+
+    forest = {0: tree(2.0, 0, 1.5), 1: tree(1.0, 1, 0.0), 2: {"__root__": 1, 1: Node(True, None, None, None, None, 1.0)}}
+    values = [None, float("nan"), float("inf"), float("-inf"), -0.0, 0.0, 1.5, 2.0]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate((a, b) for a in values for b in values)], "id int, a double, b double")
+    got, want = (f(rows, forest, ["a", "b"]) for f in (hard_vote_batches, hard_vote))
+    assert got.columns == want.columns and [t for _c, t in got.dtypes] == [t for _c, t in want.dtypes]
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
